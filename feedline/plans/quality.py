@@ -94,3 +94,18 @@ def site_dimension(records: DataFrame) -> DataFrame:
         F.min("timestamp").alias("first_arrival"),
         F.max("timestamp").alias("last_arrival"),
     )
+
+
+# Reference SQL (DuckDB dialect) for the record-quality job.
+CHANGE_RECORD_QUALITY_SQL = """
+SELECT "partition", "offset", reason FROM (
+  SELECT "partition", "offset",
+    CASE
+      WHEN value IS NULL THEN 'null_value'
+      WHEN try(decode(value)) IS NULL THEN 'not_utf8'
+      WHEN NOT coalesce(json_valid(decode(value)), false) OR trim(decode(value)) = '' THEN 'not_json'
+      WHEN json_type(decode(value)::JSON) <> 'OBJECT' THEN 'not_object'
+    END AS reason
+  FROM change_records
+) WHERE reason IS NOT NULL
+"""

@@ -156,3 +156,76 @@ def commit_latency(change_records: DataFrame, page_batches: DataFrame, offsets:
     return matched.groupBy("group_id", "topic", "partition", utc_date(F.col("timestamp")).alias("day")).agg(
         F.count(F.lit(1)).alias("records"), F.avg(latency).alias("mean_latency_s"), F.max(latency).alias("max_latency_s")
     )
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) used by
+# the test suite to check the jobs above on landed tables.
+CONSUMER_LAG_SQL = """
+WITH ends AS (
+  SELECT 'change-feed' AS topic, "partition", max("offset") + 1 AS end_offset FROM change_records GROUP BY 2
+  UNION ALL
+  SELECT 'new-pages', "partition", max("offset") + 1 FROM page_batches GROUP BY 2
+), latest AS (
+  SELECT group_id, topic, "partition", arg_max(committed_offset, (committed_at, committed_offset)) AS committed_offset
+  FROM group_offsets GROUP BY 1, 2, 3
+), groups AS (SELECT DISTINCT group_id, topic FROM group_offsets)
+SELECT g.group_id, g.topic, e."partition", e.end_offset, l.committed_offset,
+       e.end_offset - coalesce(l.committed_offset, 0) AS lag
+FROM groups g JOIN ends e USING (topic)
+LEFT JOIN latest l ON l.group_id = g.group_id AND l.topic = g.topic AND l."partition" = e."partition"
+"""
+
+TOPIC_RESUME_SQL = """
+WITH starts AS (
+  SELECT "partition", arg_max(committed_offset, (committed_at, committed_offset)) AS start
+  FROM group_offsets WHERE group_id = 'archiver' AND topic = 'change-feed' GROUP BY 1
+)
+SELECT r."partition", r."offset", r.value
+FROM change_records r LEFT JOIN starts s USING ("partition")
+WHERE r."offset" >= coalesce(s.start, 0)
+"""
+
+TOPIC_OFFSET_AUDIT_SQL = """
+WITH recs AS (
+  SELECT topic, "partition", "offset", "timestamp", value FROM change_records
+  UNION ALL SELECT topic, "partition", "offset", "timestamp", value FROM page_batches
+), per_offset AS (
+  SELECT topic, "partition", "offset", min("timestamp") AS min_ts FROM recs GROUP BY 1, 2, 3
+), prev AS (
+  SELECT topic, "partition", "offset",
+         lag(min_ts) OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS prev_ts
+  FROM per_offset
+), rev AS (
+  SELECT r.topic, r."partition", count(*) FILTER (WHERE r."timestamp" < p.prev_ts) AS time_reversals
+  FROM recs r JOIN prev p USING (topic, "partition", "offset") GROUP BY 1, 2
+)
+SELECT topic, "partition", count(*) AS records, min("offset") AS first_offset, max("offset") AS last_offset,
+       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing,
+       count(*) - count(DISTINCT "offset") AS repeated,
+       count(*) FILTER (WHERE value IS NULL) AS null_values,
+       any_value(rev.time_reversals) AS time_reversals
+FROM recs JOIN rev USING (topic, "partition")
+GROUP BY 1, 2
+"""
+
+COMMIT_LATENCY_SQL = """
+WITH recs AS (
+  SELECT topic, "partition", "offset", "timestamp" FROM change_records
+  UNION ALL SELECT topic, "partition", "offset", "timestamp" FROM page_batches
+), covered AS (
+  SELECT g.group_id, r.topic, r."partition", r."timestamp",
+         arg_min(g.committed_at, (g.committed_at, g.committed_offset)) AS committed_at
+  FROM recs r JOIN group_offsets g
+    ON g.topic = r.topic AND g."partition" = r."partition" AND g.committed_offset > r."offset"
+  GROUP BY g.group_id, r.topic, r."partition", r."offset", r."timestamp"
+)
+SELECT group_id, topic, "partition", CAST(timezone('UTC', "timestamp") AS DATE) AS day, count(*) AS records,
+       avg(epoch_us(committed_at) - epoch_us("timestamp")) / 1e6 AS mean_latency_s,
+       max(epoch_us(committed_at) - epoch_us("timestamp")) / 1e6 AS max_latency_s
+FROM covered GROUP BY 1, 2, 3, 4
+"""
+
+TOPIC_INSPECT_SQL = """
+SELECT topic, "partition", "offset", 'Received message: ' || try(decode(value)) AS text
+FROM change_records WHERE topic = 'change-feed'
+"""
