@@ -313,3 +313,53 @@ def page_table_dedup(spark, folder):
 
 def page_rows_enrich(spark, folder):
     return page_table.page_rows_enrich(_rows(spark, folder), _changes(spark, folder))
+
+
+# Archive (batch writes into a fresh folder under the checkpoint folder)
+def _written_archive(spark, folder):
+    from feedline.sinks.archive import read_archive, write_archive
+    from feedline.sinks.workspace import scratch
+
+    path = scratch(spark, "archive")
+    write_archive(archive_rows(_changes(spark, folder)), path)
+    return read_archive(spark, path)
+
+
+def change_archive(spark, folder):
+    """Archive the change topic as partitioned Parquet and read it back."""
+    return _written_archive(spark, folder)
+
+
+def archive_partition_counts(spark, folder):
+    from feedline.sinks.archive import partition_counts
+
+    return partition_counts(_written_archive(spark, folder))
+
+
+def archive_slice(spark, folder, from_date: str = "2026-03-03", to_date: str = "2026-03-05", sites=()):
+    from feedline.sinks.archive import archive_slice as slice_archive
+
+    return slice_archive(_written_archive(spark, folder), from_date, to_date, sites)
+
+
+def frames_to_archive(spark, folder):
+    """Relay every captured frame into a change topic, then archive it."""
+    from feedline.plans.relay import relay_to_archive
+
+    return relay_to_archive(spark, _frames(spark, folder))
+
+
+def frames_to_page_table(spark, folder):
+    """Publish captures in batches, unbatch them as the loader and return
+    the rows appended to the page table."""
+    from feedline.plans.relay import publish_and_load
+
+    return publish_and_load(_frames(spark, folder), _namespaces(spark, folder))
+
+
+def topic_tail_latest(spark, folder, start_time: str = "2026-03-08T00:00:00Z"):
+    return topics.topic_tail_latest(_changes(spark, folder), start_time)
+
+
+def topic_time_range_replay(spark, folder, start: str = "2026-03-05T00:00:00Z", end: str = "2026-03-06T00:00:00Z"):
+    return topics.topic_time_range_replay(_changes(spark, folder), start, end)

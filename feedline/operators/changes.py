@@ -22,8 +22,14 @@ DELIVERY_ORDER = ["timestamp", "partition", "offset"]
 
 def decode_payload(records: DataFrame, value_col: str = "value") -> DataFrame:
     """Add `payload`: the value as a typed change struct, null unless the
-    bytes are UTF-8 text holding one strict JSON object."""
-    return records.withColumn("payload", parse_object(utf8_text(F.col(value_col)), RAW_CHANGE))
+    bytes are UTF-8 text holding one strict JSON object.
+
+    The struct comes out of a one-element explode: filters on the payload
+    then stay above it instead of being pushed down with the parse inlined,
+    so each value is parsed exactly once.
+    """
+    parsed = parse_object(utf8_text(F.col(value_col)), RAW_CHANGE)
+    return records.select("*", F.explode(F.array(parsed)).alias("payload"))
 
 
 def _payload_columns(p: Column) -> list[Column]:

@@ -17,9 +17,9 @@ OFFSETS_PER_BUCKET = 1 << 16
 
 
 def _topic_payloads(records: DataFrame) -> DataFrame:
+    parsed = parse_object(utf8_text(F.col("value")), RAW_CHANGE)
     return records.select(
-        "partition", "offset", F.col("timestamp").alias("arrived_at"),
-        parse_object(utf8_text(F.col("value")), RAW_CHANGE).alias("payload"),
+        "partition", "offset", F.col("timestamp").alias("arrived_at"), F.explode(F.array(parsed)).alias("payload")
     )
 
 
