@@ -55,7 +55,9 @@ def _first_delivery(ttl_ms: int):
         first = batch.sort_values(["timestamp", "partition", "offset"], kind="stable").head(1)
         first_ms = int(pd.Timestamp(first["timestamp"].iloc[0]).value // 1_000_000)
         state.update((first_ms,))
-        state.setTimeoutTimestamp(first_ms + ttl_ms)
+        # A record may arrive behind the watermark (partitions progress at
+        # different rates); its state then lives until just past the watermark.
+        state.setTimeoutTimestamp(max(first_ms + ttl_ms, state.getCurrentWatermarkMs() + 1))
         yield first[["partition", "offset", "meta_id", "timestamp", "value", "key", "topic"]]
 
     return keep_first
