@@ -91,14 +91,25 @@ def site_rate_anomalies(records: DataFrame, z_threshold: float = 3.0) -> DataFra
     grid = span.select("domain", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
     filled = grid.join(hourly, ["domain", "hour"], "left").withColumn("changes", F.coalesce("changes", F.lit(0)))
     # Hours per site are bounded by the calendar, so the trailing window is small.
+    # Integer sums keep the statistics exact until the final division, so a
+    # z-score that is exactly the threshold is not pushed over it by rounding.
     w = Window.partitionBy("domain").orderBy("hour").rowsBetween(-24, -1)
-    full = F.count(F.lit(1)).over(w) >= 24
-    mean = F.when(full, F.avg("changes").over(w))
-    std = F.when(full, F.stddev_pop("changes").over(w))
-    out = filled.select("domain", "hour", F.col("changes").cast("long").alias("changes"),
-                        mean.alias("trailing_mean"), std.alias("trailing_stddev"))
-    z = F.when(F.col("trailing_stddev") > 0, (F.col("changes") - F.col("trailing_mean")) / F.col("trailing_stddev"))
-    return out.withColumn("z", z).withColumn("anomaly", F.coalesce(F.col("z") > z_threshold, F.lit(False)))
+    n = F.count(F.lit(1)).over(w)
+    s1 = F.sum("changes").over(w)
+    s2 = F.sum(F.col("changes") * F.col("changes")).over(w)
+    out = filled.select(
+        "domain", "hour", F.col("changes").cast("long").alias("changes"),
+        n.alias("_n"), s1.cast("long").alias("_s1"), s2.cast("long").alias("_s2"),
+    )
+    full = F.col("_n") >= 24
+    spread = F.col("_n") * F.col("_s2") - F.col("_s1") * F.col("_s1")
+    out = out.select(
+        "domain", "hour", "changes",
+        F.when(full, F.col("_s1") / F.col("_n")).alias("trailing_mean"),
+        F.when(full, F.sqrt(spread) / F.col("_n")).alias("trailing_stddev"),
+        F.when(full & (spread > 0), (F.col("changes") * F.col("_n") - F.col("_s1")) / F.sqrt(spread)).alias("z"),
+    )
+    return out.withColumn("anomaly", F.coalesce(F.col("z") > z_threshold, F.lit(False)))
 
 
 def new_page_followups(records: DataFrame, within_hours: int = 24) -> DataFrame:
