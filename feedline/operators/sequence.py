@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 def running_position(
     df: DataFrame,
-    order: list[str],
+    order: list[str | Column],
     bucket: Column,
     group: list[str] | None = None,
     weight: Column | None = None,

@@ -8,10 +8,11 @@ and survive lost executors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedline.operators.changes import distinct_changes, valid_changes
+from feedline.operators.sequence import running_position
 
 # Cut lineage every this many iterations.
 CHECKPOINT_EVERY = 2
@@ -99,34 +100,36 @@ def page_importance_rank(records: DataFrame, iterations: int = 10, damping: floa
 
     A page's weight is the editor weight flowing to it in proportion to each
     editor's edits on it; an editor's weight is the page weight flowing back
-    in proportion to the editor's share of each page's edits. Weights are
-    damped and normalised per site every iteration.
+    in proportion to the editor's share of each page's edits; both are
+    damped towards uniform. Flows conserve each site's total weight of 1, so
+    no renormalisation is needed between steps.
     """
     df = distinct_changes(records).where(
         F.col("domain").isNotNull() & F.col("title").isNotNull() & F.col("user").isNotNull()
     )
     edges = df.groupBy("domain", "title", "user").agg(F.count(F.lit(1)).alias("w"))
-    edges = _share(_share(edges, ["domain", "user"], "w", "to_page"), ["domain", "title"], "w", "to_user").cache()
-    editors = edges.select("domain", "user").distinct()
-    n_editors = editors.groupBy("domain").agg(F.count(F.lit(1)).alias("ne"))
-    pages = edges.select("domain", "title").distinct()
-    n_pages = pages.groupBy("domain").agg(F.count(F.lit(1)).alias("np"))
-    weights = editors.join(n_editors, "domain").select("domain", "user", (F.lit(1.0) / F.col("ne")).alias("uw"))
-    page_w = None
-    for step in range(1, iterations + 1):
-        flow = edges.join(weights, ["domain", "user"]).groupBy("domain", "title").agg(
-            F.sum(F.col("uw") * F.col("to_page")).alias("pw")
-        )
-        page_w = flow.join(n_pages, "domain").select(
-            "domain", "title", ((1 - damping) / F.col("np") + damping * F.col("pw")).alias("pw")
-        )
-        page_w = _cut(_share(page_w, ["domain"], "pw", "pw"), step)
-        back = edges.join(page_w, ["domain", "title"]).groupBy("domain", "user").agg(
-            F.sum(F.col("pw") * F.col("to_user")).alias("uw")
+    edges = _share(_share(edges, ["domain", "user"], "w", "to_page"), ["domain", "title"], "w", "to_user")
+    sizes = edges.groupBy("domain").agg(
+        F.count_distinct("title").alias("np"), F.count_distinct("user").alias("ne")
+    )
+    edges = edges.join(sizes, "domain").cache()
+    weights = edges.groupBy("domain", "user").agg((F.lit(1.0) / F.first("ne")).alias("uw"))
+
+    def page_weights(editor_w: DataFrame) -> DataFrame:
+        return edges.join(editor_w, ["domain", "user"]).groupBy("domain", "title").agg(
+            ((1 - damping) / F.first("np") + damping * F.sum(F.col("uw") * F.col("to_page"))).alias("pw")
         )
-        weights = back.join(n_editors, "domain").select(
-            "domain", "user", ((1 - damping) / F.col("ne") + damping * F.col("uw")).alias("uw")
+
+    for _ in range(iterations):
+        back = edges.join(page_weights(weights), ["domain", "title"]).groupBy("domain", "user").agg(
+            ((1 - damping) / F.first("ne") + damping * F.sum(F.col("pw") * F.col("to_user"))).alias("uw")
         )
-        weights = _cut(_share(weights, ["domain"], "uw", "uw"), step)
-    rank = F.row_number().over(Window.partitionBy("domain").orderBy(F.col("pw").desc(), F.col("title")))
-    return page_w.select("domain", "title", F.col("pw").alias("score"), rank.cast("int").alias("rank"))
+        # One action per iteration: the editor weights are cached and
+        # checkpointed, which also cuts the lineage of the loop.
+        weights = back.cache().checkpoint(eager=True)
+    page_w = page_weights(weights)
+    # Rank by score within each site without sorting a whole site in one
+    # task: buckets of log-score are numbered separately and offset.
+    bucket = F.floor(-F.log(F.col("pw")) * 16)
+    ranked = running_position(page_w, [F.col("pw").desc(), F.col("title")], bucket, group=["domain"], out="_r")
+    return ranked.select("domain", "title", F.col("pw").alias("score"), (F.col("_r") + 1).cast("int").alias("rank"))
