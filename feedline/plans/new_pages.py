@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedline.functions.payload import parse_object, utf8_text
-from feedline.operators.changes import DELIVERY_ORDER, first_deliveries
+from feedline.operators.changes import first_deliveries
 from feedline.operators.new_pages import ACCEPTED, FILTERED, compact_pages, with_outcome
 from feedline.operators.sequence import batch_columns, running_position
 from feedline.schemas import COMPACT_COLUMNS, RAW_CHANGE
@@ -59,11 +59,3 @@ def topic_new_page_batches(records: DataFrame, namespaces: DataFrame, size: int
     )
     return numbered.select("partition", *batch_columns(F.col("n"), size), *COMPACT_COLUMNS)
 
-
-__all__ = [
-    "DELIVERY_ORDER",
-    "new_page_topic_rejects",
-    "new_pages_by_site_day",
-    "new_pages_from_topic",
-    "topic_new_page_batches",
-]

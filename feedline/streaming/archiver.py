@@ -75,3 +75,18 @@ def stop_all(spark: SparkSession, order: list[str] | None = None) -> list[tuple[
         stopped.append((q.id, q.name))
         q.stop()
     return stopped
+
+
+def run_until_interrupted(spark: SparkSession, count_name: str, every_seconds: float = 5.0, report=print) -> list:
+    """Report the live count until interrupted, then stop the count query
+    before ingestion and list what was stopped."""
+    try:
+        while spark.streams.active:
+            report_count(spark, count_name, rounds=1, every_seconds=every_seconds, report=report)
+    except KeyboardInterrupt:
+        pass
+    finally:
+        stopped = stop_all(spark, [count_name])
+        for qid, name in stopped:
+            report(f"stopped {name} ({qid})")
+    return stopped

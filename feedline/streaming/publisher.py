@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedline.plans.captures import batch_messages, kept_pages, number_in_arrival_order, payload_rejects
 from feedline.schemas import COMPACT, COMPACT_COLUMNS, NEW_PAGE_TOPIC
+from feedline.sinks.topics import write_kafka
 
 _PENDING = T.StructType([T.StructField("n", T.LongType())] + list(COMPACT.fields))
 
@@ -31,11 +32,16 @@ class PagePublisher:
     rejects/batch=<id> (quarantined frames with a reason).
     """
 
-    def __init__(self, spark: SparkSession, namespaces: DataFrame, root: str, size: int = 10):
+    def __init__(
+        self, spark: SparkSession, namespaces: DataFrame, root: str, size: int = 10,
+        bootstrap_servers: str | None = None, topic: str = NEW_PAGE_TOPIC,
+    ):
         self.spark = spark
         self.namespaces = namespaces
         self.root = root.rstrip("/")
         self.size = size
+        self.bootstrap_servers = bootstrap_servers
+        self.topic = topic
 
     def _state(self, batch_id: int) -> tuple[DataFrame, int]:
         if batch_id < 0:
@@ -66,6 +72,10 @@ class PagePublisher:
             F.lit(NEW_PAGE_TOPIC).alias("topic"), F.lit(0).alias("partition"), F.col("batch_no").alias("offset"),
         )
         messages.write.mode("overwrite").parquet(f"{self.root}/messages/batch={batch_id}")
+        if self.bootstrap_servers:
+            # Keyless JSON-array records in batch order (at-least-once).
+            landed = self.spark.read.parquet(f"{self.root}/messages/batch={batch_id}").orderBy("offset")
+            write_kafka(landed.select("key", "value"), self.bootstrap_servers, self.topic)
         out.unpersist()
 
     def __call__(self, frames: DataFrame, batch_id: int) -> None:
