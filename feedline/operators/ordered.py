@@ -31,12 +31,10 @@ def last_value_before(
     end = 0 if include_current else -1
     within = Window.partitionBy(*group, "_bk").orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
     local = F.last("_val", ignorenulls=True).over(within)
-    per_bucket = (
-        df.where(F.col("_val").isNotNull())
-        .groupBy(*group, "_bk")
-        .agg(F.max_by("_val", F.struct(*order)).alias("_bucket_last"))
-    )
-    buckets = df.select(*group, "_bk").distinct().join(per_bucket, [*group, "_bk"], "left")
+    # One row per bucket: max_by skips null orderings, so a bucket whose
+    # values are all null still appears, with a null last value.
+    last_order = F.when(F.col("_val").isNotNull(), F.struct(*order))
+    buckets = df.groupBy(*group, "_bk").agg(F.max_by("_val", last_order).alias("_bucket_last"))
     earlier = Window.partitionBy(*group).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
     carried = buckets.select(*group, "_bk", F.last("_bucket_last", ignorenulls=True).over(earlier).alias("_carry"))
     joined = df.withColumn("_local", local).join(carried, [*group, "_bk"])
