@@ -7,7 +7,7 @@ are not. Everything stays inside Spark's JSON reader and SQL expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,6 +41,25 @@ def parse_object(text: Column, schema: T.StructType) -> Column:
     return F.when(ok, parsed)
 
 
+def with_parsed_object(
+    df: DataFrame, text: Column, schema: T.StructType, out: str = "payload", drop: tuple[str, ...] = ()
+) -> DataFrame:
+    """df's columns (less `drop`) plus `out` = parse_object(text, schema),
+    parsed exactly once per row.
+
+    The text and the parse are computed in projections of their own, and the
+    checks read them from a one-element explode above. So the parse is not
+    repeated for each check, and a filter on `out` is not inlined below the
+    explode, where it would parse again.
+    """
+    staged = df.select("*", text.alias("_parse_text"))
+    staged = staged.select("*", F.from_json("_parse_text", with_corrupt(schema), STRICT_JSON).alias("_parsed"))
+    parsed = F.col("_parsed")
+    ok = F.col("_parse_text").rlike(_OBJECT_START) & parsed.isNotNull() & parsed[CORRUPT].isNull()
+    keep = [c for c in df.columns if c not in drop]
+    return staged.select(*keep, F.explode(F.array(F.when(ok, parsed))).alias(out))
+
+
 def is_json_array(text: Column) -> Column:
     """True when text is one JSON array (any elements)."""
     return text.rlike(_ARRAY_START) & F.json_array_length(text).isNotNull()

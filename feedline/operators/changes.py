@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedline.functions.payload import parse_object, utf8_text
+from feedline.functions.payload import utf8_text, with_parsed_object
 from feedline.functions.times import event_time, utc_date
 from feedline.schemas import ARCHIVE_COLUMNS, RAW_CHANGE
 
@@ -24,12 +24,9 @@ def decode_payload(records: DataFrame, value_col: str = "value") -> DataFrame:
     """Add `payload`: the value as a typed change struct, null unless the
     bytes are UTF-8 text holding one strict JSON object.
 
-    The struct comes out of a one-element explode: filters on the payload
-    then stay above it instead of being pushed down with the parse inlined,
-    so each value is parsed exactly once.
+    Each value is parsed exactly once (see with_parsed_object).
     """
-    parsed = parse_object(utf8_text(F.col(value_col)), RAW_CHANGE)
-    return records.select("*", F.explode(F.array(parsed)).alias("payload"))
+    return with_parsed_object(records, utf8_text(F.col(value_col)), RAW_CHANGE)
 
 
 def _payload_columns(p: Column) -> list[Column]:

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedline.functions.payload import parse_object, utf8_text
+from feedline.functions.payload import utf8_text, with_parsed_object
 from feedline.operators.changes import first_deliveries
 from feedline.operators.new_pages import ACCEPTED, FILTERED, compact_pages, with_outcome
 from feedline.operators.sequence import batch_columns, running_position
@@ -17,10 +17,8 @@ OFFSETS_PER_BUCKET = 1 << 16
 
 
 def _topic_payloads(records: DataFrame) -> DataFrame:
-    parsed = parse_object(utf8_text(F.col("value")), RAW_CHANGE)
-    return records.select(
-        "partition", "offset", F.col("timestamp").alias("arrived_at"), F.explode(F.array(parsed)).alias("payload")
-    )
+    df = records.select("partition", "offset", F.col("timestamp").alias("arrived_at"), "value")
+    return with_parsed_object(df, utf8_text(F.col("value")), RAW_CHANGE, drop=("value",))
 
 
 def new_pages_from_topic(records: DataFrame, namespaces: DataFrame) -> DataFrame:

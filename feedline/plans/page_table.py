@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedline.functions.payload import is_json_array, is_strict_json, parse_object, utf8_text
+from feedline.functions.payload import is_json_array, is_strict_json, utf8_text, with_parsed_object
 from feedline.functions.times import sql_datetime
 from feedline.operators.changes import first_deliveries, valid_changes
 from feedline.operators.sequence import running_position
@@ -42,8 +42,8 @@ def message_elements(page_batches: DataFrame) -> DataFrame:
         "source_partition", "source_offset",
         F.posexplode(F.from_json("text", T.ArrayType(T.StringType()))).alias("pos", "item"),
     )
-    element = parse_object(F.col("item"), COMPACT)
-    items = items.select("source_partition", "source_offset", F.col("pos").cast("int"), element.alias("element"))
+    items = with_parsed_object(items, F.col("item"), COMPACT, out="element", drop=("item",))
+    items = items.select("source_partition", "source_offset", F.col("pos").cast("int"), "element")
     e = F.col("element")
     reason = (
         F.when(e.isNull(), F.lit("unparsable"))
@@ -100,11 +100,13 @@ def page_rebatch(page_batches: DataFrame, size: int = 10) -> DataFrame:
     )
     items = starts.select("partition", "_start", F.posexplode("items").alias("pos", "item"))
     element = F.from_json(F.col("item"), COMPACT)
+    # The parse gets a projection of its own, so it runs once per element
+    # rather than once per extracted field.
+    items = items.select("partition", "_start", "pos", F.when(F.col("item").rlike(r"^[ \t\r\n]*\{"), element).alias("_e"))
     n = F.col("_start") + F.col("pos")
-    e = F.when(F.col("item").rlike(r"^[ \t\r\n]*\{"), element)
     return items.select(
         "partition", F.floor(n / size).cast("long").alias("chunk_no"), (n % size).cast("int").alias("chunk_pos"),
-        *[e[c].alias(c) for c in COMPACT_COLUMNS],
+        *[F.col("_e")[c].alias(c) for c in COMPACT_COLUMNS],
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from feedline.functions.payload import parse_object, utf8_text
+from feedline.functions.payload import utf8_text, with_parsed_object
 from feedline.schemas import RAW_CHANGE
 
 OUTPUT = T.StructType(
@@ -32,8 +32,10 @@ STATE = T.StructType([T.StructField("first_ms", T.LongType())])
 
 
 def _with_meta_id(records: DataFrame, keep_unusable: bool) -> DataFrame:
-    p = parse_object(utf8_text(F.col("value")), RAW_CHANGE)
-    out = records.select(
+    df = records.select("partition", "offset", "timestamp", "value", "key", "topic")
+    parsed = with_parsed_object(df, utf8_text(F.col("value")), RAW_CHANGE, out="_p")
+    p = F.col("_p")
+    out = parsed.select(
         "partition", "offset", "timestamp", "value", "key", "topic",
         p.isNotNull().alias("_valid"), p["meta"]["id"].alias("meta_id"),
     )
