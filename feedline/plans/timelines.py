@@ -15,6 +15,7 @@ from feedline.functions.times import utc_date, utc_trunc
 from feedline.operators.changes import distinct_changes, timed_changes
 from feedline.operators.ordered import last_value_before, sessionize
 from feedline.operators.sequence import running_position
+from feedline.sinks.workspace import staged
 
 SESSION_GAP_SECONDS = 30 * 60
 # Revision numbers per ordering bucket of a page's history.
@@ -29,6 +30,7 @@ def _bot_any(col: str = "bot") -> F.Column:
 def user_sessions(records: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Editing sessions: a user's changes with no gap over gap_seconds."""
     df = timed_changes(records).where(F.col("user").isNotNull())
+    df = staged(df.select("user", "event_time", "domain", "title", "bot"), "sessions-input")
     df = sessionize(df, "user", "event_time", gap_seconds)
     page = F.when(F.col("title").isNotNull(), F.struct("domain", "title"))
     return df.groupBy("user", "session_start").agg(
@@ -68,7 +70,11 @@ def page_edit_history(records: DataFrame) -> DataFrame:
         & F.col("revision_new").isNotNull()
     )
     old = F.when(F.col("type") == "new", F.coalesce("length_old", F.lit(0))).otherwise(F.col("length_old"))
-    df = df.withColumn("bytes_delta", F.col("length_new") - old)
+    df = df.select(
+        "domain", "title", "revision_new", "revision_old", "offset", "partition", "change_timestamp", "user",
+        (F.col("length_new") - old).alias("bytes_delta"),
+    )
+    df = staged(df, "history-input")
     order = ["revision_new", "offset", "partition"]
     bucket = F.floor(F.col("revision_new") / REVISIONS_PER_BUCKET)
     df = running_position(df, order, bucket, group=["domain", "title"], out="_n")

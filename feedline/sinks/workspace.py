@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -26,3 +26,17 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
     p.getFileSystem(conf).mkdirs(p)
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write df once as Parquet into a new scratch folder and read it back.
+
+    For jobs that scan the same rows in several passes: later passes read
+    the narrow table instead of recomputing it (payload parsing,
+    de-duplication) in every branch, and lineage stops here, so a lost
+    executor recomputes from the table.
+    """
+    spark = df.sparkSession
+    path = scratch(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
