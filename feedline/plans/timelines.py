@@ -125,7 +125,10 @@ def new_page_followups(records: DataFrame, within_hours: int = 24) -> DataFrame:
     listed under the days its window touches, so a popular page's edits are
     split by day and the inner join can be split further on skew.
     """
-    df = timed_changes(records).where(F.col("domain").isNotNull() & F.col("title").isNotNull())
+    df = timed_changes(records).where(
+        F.col("domain").isNotNull() & F.col("title").isNotNull() & F.col("type").isin("new", "edit")
+    )
+    df = staged(df.select("meta_id", "domain", "title", "event_time", "user", "day", "type"), "followups-input")
     created = df.where(F.col("type") == "new").select(
         "meta_id", "domain", "title", F.col("event_time").alias("created_at"), F.col("user").alias("creator")
     )
