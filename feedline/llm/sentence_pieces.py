@@ -10,6 +10,7 @@ the edges in the order in which their pieces were merged.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
@@ -24,7 +25,6 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 LONGEST = 61  # characters of a word that a lattice is built for: its cuts fit one integer
-BLOCK_DOCS = 4096  # documents whose words are looked up together, on average
 #: Ways to cut a text into words, finest first. No piece may span two words.
 _WORDS = (rf"{SPACE}*\p{{L}}+|{SPACE}*[^\p{{L}}{SPACE}\n]+|{SPACE}+|\n", rf"{SPACE}*[^{SPACE}]+|{SPACE}+")
 _NORMAL, _BYTE = 1, 6  # kinds of piece that text can become
@@ -104,11 +104,11 @@ def best_path(edges: Column, length: Column) -> Column:
 
 
 def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """word and ids of distinct words of up to 61 characters."""
+    """`words`, distinct words of up to 61 characters in a column `word`, with ids."""
     spark = words.sparkSession
     table = F.broadcast(spark.createDataFrame(pieces.rows, "piece string, id int, score double"))  # one row per piece of the model
     longest = max(len(p) for p, _, _ in pieces.rows)
-    starts = words.select("word", F.char_length("word").alias("length"), F.explode(F.sequence(F.lit(0), F.char_length("word") - 1)).alias("start"))
+    starts = words.select("*", F.char_length("word").alias("length"), F.explode(F.sequence(F.lit(0), F.char_length("word") - 1)).alias("start"))
     spans = starts.select("*", F.explode(F.expr(f"sequence(start + 1, least(length, start + {longest}))")).alias("stop"))
     parts = spans.withColumn("part", F.expr("substring(word, start + 1, stop - start)"))
     known = F.col("id").isNotNull()
@@ -119,10 +119,10 @@ def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
         F.when(known, -F.col("score")).otherwise(-worst).alias("cost"), "start", "stop", F.when(known, F.array("id")).otherwise(as_bytes).alias("ids")
     )
     matched = parts.join(table, parts.part == table.piece, "left").where(known | (F.col("stop") == F.col("start") + 1))
-    lattice = matched.groupBy("word", "length").agg(F.collect_list(edge).alias("edges"))
+    lattice = matched.groupBy(*words.columns, "length").agg(F.collect_list(edge).alias("edges"))
     path = (merged_path if pieces.merged else best_path)(F.col("edges"), F.col("length"))
-    in_order = F.array_sort(F.transform(path, lambda e: F.struct(e.start.alias("start"), e.ids.alias("ids"))))
-    return lattice.select("word", F.flatten(F.transform(in_order, lambda e: e.ids)).alias("ids"))
+    in_order = F.sort_array(F.transform(path, lambda e: F.struct(e.start.alias("start"), e.ids.alias("ids"))))
+    return lattice.select(*words.columns, F.flatten(F.transform(in_order, lambda e: e.ids)).alias("ids"))
 
 
 @lru_cache(maxsize=1)
@@ -140,26 +140,36 @@ def decode(ids: np.ndarray, table: list[bytes]) -> str:
     return b"".join(map(table.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
-def encode_documents(docs: DataFrame, pieces: Pieces, block_docs: int = BLOCK_DOCS) -> DataFrame:
+def encode_documents(docs: DataFrame, pieces: Pieces) -> DataFrame:
     """doc_id, ids, n_tokens and `restored` (whether decoding gives the text
     back) of every document.
 
     A null or empty text has no ids. A text that itself holds the character
-    for spaces comes back with spaces. Documents are dealt by hash into blocks;
-    a block's distinct words travel to the lexicon and return with their ids.
-    Words that are too long for a lattice are encoded by the library where
-    they stand.
+    for spaces comes back with spaces. `docs` is a table as it is read: the
+    distinct words of each of its partitions travel to the lexicon and come
+    back with their ids to where the partition's texts, which travel
+    compressed, have gone. Words that are too long for a lattice are encoded
+    by the library where they stand.
     """
-    blocks = max(1, round(docs.count() / block_docs))
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    dealt = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"), F.col("doc_id").cast("long").alias("doc_id"), text.alias("text")).repartition("block")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), F.spark_partition_id().alias("part"))
     spaced = F.concat(F.lit(SPACE), F.translate("text", " ", SPACE))
-    cut = dealt.where("text != ''").select(F.col("block").alias("home"), F.explode(F.regexp_extract_all(spaced, F.lit(pieces.words), F.lit(0))).alias("word"))
-    used = cut.where(F.char_length("word") <= LONGEST).distinct()
-    looked_up = used.join(encode_words(used.select("word").distinct(), pieces), "word").select("home", "word", "ids")
+    cut = rows.select(F.col("part").alias("home"), F.explode(F.regexp_extract_all(spaced, F.lit(pieces.words), F.lit(0))).alias("word"))
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # by number, as the few bytes of a word become many edges
+    short = cut.where(F.char_length("word") <= LONGEST)
+    used = short.groupBy("word").agg(F.collect_set("home").alias("homes")).repartition(tasks, "word")
+    looked_up = encode_words(used, pieces).select(F.explode("homes").alias("home"), "word", "ids")
     shared = docs.sparkSession.sparkContext.broadcast(pieces)
 
-    def assemble(rows: pa.Table, lexicon: pa.Table) -> pa.Table:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            if rows.num_rows:
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                    out.write_batch(rows)
+                yield pa.RecordBatch.from_arrays([rows["part"][:1], pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["part", "rows"])
+
+    def assemble(packed: pa.Table, lexicon: pa.Table) -> pa.Table:
         model = shared.value
         flat = lexicon["ids"].combine_chunks()
         values, ends = flat.flatten().to_numpy(), np.append(0, np.cumsum(flat.value_lengths().to_numpy(zero_copy_only=False)))
@@ -170,18 +180,22 @@ def encode_documents(docs: DataFrame, pieces: Pieces, block_docs: int = BLOCK_DO
             behind_line_end = _processor(model.file).encode("\n" + word)  # nothing merges over it: two ids, then the word's own
             return np.array(behind_line_end[2:], np.int32).tobytes()
 
-        found, same = [], []
-        for value in rows["text"]:
-            t = value.as_py()
-            cut = words.findall(SPACE + t.replace(" ", SPACE)) if t else []
-            ids = np.frombuffer(b"".join([known.get(w) or ids_of(w) for w in cut]), np.int32)
-            found.append(ids)
-            same.append(decode(ids, table) == t)
+        doc_ids, found, same = [], [], []
+        for value in packed["rows"]:
+            rows = pa.ipc.open_stream(value.as_buffer()).read_all()
+            doc_ids += rows["doc_id"].to_pylist()
+            for value in rows["text"]:
+                t = value.as_py()
+                cut = words.findall(SPACE + t.replace(" ", SPACE)) if t else []
+                ids = np.frombuffer(b"".join([known.get(w) or ids_of(w) for w in cut]), np.int32)
+                found.append(ids)
+                same.append(decode(ids, table) == t)
         sizes = np.array([len(i) for i in found], np.int64)
         ids = pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), np.concatenate([*found, np.zeros(0, np.int32)]))
-        return pa.table({"doc_id": rows["doc_id"], "ids": ids, "n_tokens": sizes, "restored": same})
+        return pa.table({"doc_id": pa.array(doc_ids, pa.int64()), "ids": ids, "n_tokens": sizes, "restored": pa.array(same, pa.bool_())})
 
-    pairs = dealt.groupBy("block").cogroup(looked_up.groupBy("home"))
+    texts = rows.mapInArrow(pack, "part int, rows binary")
+    pairs = texts.groupBy("part").cogroup(looked_up.groupBy("home"))
     return pairs.applyInArrow(assemble, "doc_id long, ids array<int>, n_tokens long, restored boolean")
 
 
