@@ -14,6 +14,7 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -189,6 +190,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", prefix:
 
     @F.pandas_udf("lang_pred string, score double, phrase_rate double")
     def guess(texts: pd.Series) -> pd.DataFrame:
+        pa.default_memory_pool().release_unused()  # what earlier tasks of this worker have left
         return shared.value.predict(texts)
 
     named = docs.withColumn("_guess", guess(F.col(text)))

@@ -38,7 +38,7 @@ def token_pieces(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, vocabulary: s
         return pd.Series([cut(np.append(ids, np.uint32(END)).astype("<u4")) for ids in encoder(spec.value).encode(texts)], dtype=object)
 
     found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), pieces(F.col("text").cast("string")).alias("pieces"))
-    return found.select("doc_id", F.inline("pieces"))
+    return found.select("doc_id", F.inline_outer("pieces"))  # none is empty; `inline` would test that by encoding twice
 
 
 def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:

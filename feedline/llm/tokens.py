@@ -4,19 +4,27 @@ from __future__ import annotations
 
 import os
 import re
+from codecs import charmap_decode
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 END = 0  # the id that ends a document
 VOCABULARY = "byte_bpe_50k.json"
 _PIECE = re.compile(r" (?=\S)")
 _UNEVEN = re.compile(r" (?:\s|\Z)")
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
+_PLAIN = re.compile(rf"[{_LETTERS}]+[.,;:!?]*").fullmatch
+_MARKS = re.compile(r"[.,;:!?]+")
+#: How the tokenizer spells each byte: as itself if it prints, else as the next of the characters from 256 on.
+_PRINTED = {b for b in range(256) if chr(b).isprintable() and b != ord(" ")}
+_SPELLING = "".join(chr(b) if b in _PRINTED else chr(256 + sum(i not in _PRINTED for i in range(b))) for b in range(256))
 _KNOWN = 400_000  # pieces remembered by one worker
 _LONG = 64  # characters of the longest piece remembered
 _BATCH = 1 << 20  # characters cut into pieces at a time
@@ -36,28 +44,45 @@ class Encoder:
 
     The byte-level tokenizer never joins a space that comes before a visible
     character to what stands before it, so a text can be cut there and the
-    ids of its pieces put together again.
+    ids of its pieces put together again. The result equals that of encoding
+    the whole text.
     """
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.cut_words = Tokenizer(self.tokenizer.model)  # for words that are cut into parts already
+        self.cut_words.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(" ")
+        tokens = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
+        self.opens = np.array([(t or "").startswith(_SPELLING[ord(" ")]) for t in tokens])
         self.known: dict[str, bytes] = {}
 
-    def _encode(self, pieces: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(pieces, add_special_tokens=False)]
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, cut: list[list[str]]) -> dict[str, bytes]:
-        """The ids of all pieces after the first of each text, space included."""
+    def _remember(self, words: list[str], ids: np.ndarray) -> None:
+        """Cut the ids of many words where those of a space begin."""
+        ends = [*(4 * np.flatnonzero(self.opens[ids])).tolist(), 4 * len(ids)]
+        held = ids.tobytes()
+        self.known.update((w, held[a:b]) for w, a, b in zip(words, ends[:-1], ends[1:], strict=True))
+
+    def _learn(self, cut: list[list[str]]) -> list[str]:
+        """Make the ids of all pieces known, each with the space before it.
+        Returns the new ones."""
         if len(self.known) > _KNOWN:
             self.known = {}
-        new = [p for p in set().union(*cut) if p not in self.known]
-        short = [p for p in new if len(p) <= _LONG]
-        self.known.update(zip(short, self._encode([" " + p for p in short]), strict=True))
-        if len(short) == len(new):
-            return self.known
-        long = [p for p in new if len(p) > _LONG]
-        return self.known | dict(zip(long, self._encode([" " + p for p in long]), strict=True))
+        new = list(set().union(*cut).difference(self.known))
+        plain, words, spaced = [], [], []
+        for w in new:
+            (plain if _PLAIN(w) else spaced if " " in w else words).append(w)
+        if plain:
+            space = _SPELLING[ord(" ")]
+            spelled = charmap_decode((" " + " ".join(plain)).encode(), "strict", _SPELLING)[0].replace(space, f" {space}")
+            spelled = _MARKS.sub(r" \g<0>", spelled[1:])
+            self._remember(plain, np.array(self.cut_words.encode_batch_fast([spelled], add_special_tokens=False)[0].ids, "<u4"))
+        if words:
+            self._remember(words, np.frombuffer(self._encode([" " + " ".join(words)])[0], "<u4"))
+        self.known.update(zip(spaced, self._encode([" " + w for w in spaced]), strict=True))
+        return new
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text as unsigned 32-bit integers; none for a null."""
@@ -69,14 +94,18 @@ class Encoder:
                 yield from self._batch(held)
                 held, size = [], 0
         yield from self._batch(held)
+        self.known = {}  # a worker also runs tasks that need its memory
+        pa.default_memory_pool().release_unused()
 
     def _batch(self, texts: list[str]) -> Iterator[np.ndarray]:
         cut = [_PIECE.split(t) if _UNEVEN.search(t) else t.split(" ") for t in texts]
         heads = self._encode([c[0] for c in cut])
         rest = [c[1:] for c in cut]
-        ids = self._learn(rest)
-        for head, pieces in zip(heads, rest, strict=True):
-            yield np.frombuffer(head + b"".join(map(ids.__getitem__, pieces)), "<u4")
+        new = self._learn(rest)
+        found = [head + b"".join(map(self.known.__getitem__, pieces)) for head, pieces in zip(heads, rest, strict=True)]
+        for long in [w for w in new if len(w) > _LONG]:
+            del self.known[long]
+        return (np.frombuffer(ids, "<u4") for ids in found)
 
 
 @lru_cache(maxsize=1)
