@@ -22,8 +22,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
+from feedline.sinks.workspace import staged
+
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
+WORDS_PER_TASK = 20_000  # words whose lattices one task builds
 LONGEST = 61  # characters of a word that a lattice is built for: its cuts fit one integer
 #: Ways to cut a text into words, finest first. No piece may span two words.
 _WORDS = (rf"{SPACE}*\p{{L}}+|{SPACE}*[^\p{{L}}{SPACE}\n]+|{SPACE}+|\n", rf"{SPACE}*[^{SPACE}]+|{SPACE}+")
@@ -92,7 +95,7 @@ def merged_path(edges: Column, length: Column) -> Column:
 def best_path(edges: Column, length: Column) -> Column:
     """The pieces on the path of the highest total score (Viterbi); of equal
     paths, the one whose last pieces are longer."""
-    kind = "array<struct<total double, start int, path array<struct<cost double, start int, stop int, ids array<int>>>>>"
+    kind = "array<struct<total double, start int, path array<struct<cost double, start int, stop int, id int>>>>"
     begin = F.array(F.struct(F.lit(0.0).alias("total"), F.lit(0).alias("start"), F.array().alias("path"))).cast(kind)
 
     def extend(best: Column, stop: Column) -> Column:
@@ -112,17 +115,18 @@ def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
     spans = starts.select("*", F.explode(F.expr(f"sequence(start + 1, least(length, start + {longest}))")).alias("stop"))
     parts = spans.withColumn("part", F.expr("substring(word, start + 1, stop - start)"))
     known = F.col("id").isNotNull()
-    digits = F.hex(F.encode("part", "UTF-8"))
-    as_bytes = F.transform(F.sequence(F.lit(1), F.length(digits), F.lit(2)), lambda i: F.conv(F.substring(digits, i, F.lit(2)), 16, 10).cast("int") + pieces.first_byte)
     worst = min(s for _, _, s in pieces.rows) - 10  # a character that is no piece is the last resort
-    edge = F.struct(
-        F.when(known, -F.col("score")).otherwise(-worst).alias("cost"), "start", "stop", F.when(known, F.array("id")).otherwise(as_bytes).alias("ids")
-    )
+    edge = F.struct(F.when(known, -F.col("score")).otherwise(-worst).alias("cost"), "start", "stop", "id")
     matched = parts.join(table, parts.part == table.piece, "left").where(known | (F.col("stop") == F.col("start") + 1))
-    lattice = matched.groupBy(*words.columns, "length").agg(F.collect_list(edge).alias("edges"))
+    lattice = matched.groupBy("word", "length").agg(F.collect_list(edge).alias("edges"))
     path = (merged_path if pieces.merged else best_path)(F.col("edges"), F.col("length"))
-    in_order = F.sort_array(F.transform(path, lambda e: F.struct(e.start.alias("start"), e.ids.alias("ids"))))
-    return lattice.select(*words.columns, F.flatten(F.transform(in_order, lambda e: e.ids)).alias("ids"))
+
+    def in_bytes(start: Column) -> Column:
+        digits = F.hex(F.encode(F.substring("word", start + 1, F.lit(1)), "UTF-8"))
+        return F.transform(F.sequence(F.lit(1), F.length(digits), F.lit(2)), lambda i: F.conv(F.substring(digits, i, F.lit(2)), 16, 10).cast("int") + pieces.first_byte)
+
+    in_order = F.sort_array(F.transform(path, lambda e: F.struct(e.start.alias("start"), e.id.alias("id"))))
+    return lattice.select("word", F.flatten(F.transform(in_order, lambda e: F.when(e.id.isNull(), in_bytes(e.start)).otherwise(F.array(e.id)))).alias("ids"))
 
 
 @lru_cache(maxsize=1)
@@ -153,14 +157,22 @@ def encode_documents(docs: DataFrame, pieces: Pieces) -> DataFrame:
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), F.spark_partition_id().alias("part"))
-    spaced = F.concat(F.lit(SPACE), F.translate("text", " ", SPACE))
-    cut = rows.select(F.col("part").alias("home"), F.explode(F.regexp_extract_all(spaced, F.lit(pieces.words), F.lit(0))).alias("word"))
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # by number, as the few bytes of a word become many edges
-    short = cut.where(F.char_length("word") <= LONGEST)
-    used = short.groupBy("word").agg(F.collect_set("home").alias("homes")).repartition(tasks, "word")
-    looked_up = encode_words(used, pieces).select(F.explode("homes").alias("home"), "word", "ids")
     shared = docs.sparkSession.sparkContext.broadcast(pieces)
 
+    def words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        find = _python_pattern(shared.value.words).findall
+        for rows in batches:
+            found: set[str] = set()
+            for t in rows["text"]:
+                found.update(find(SPACE + t.as_py().replace(" ", SPACE)))
+            short = pa.array([w for w in found if len(w) <= LONGEST], pa.string())
+            yield pa.RecordBatch.from_arrays([pa.repeat(rows["part"][0], len(short)), short] if rows.num_rows else [rows["part"], short], names=["home", "word"])
+
+    used = staged(rows.select("part", "text").mapInArrow(words_of, "home int, word string").distinct(), "words")
+    words = used.select("word").distinct()
+    tasks = 1 + words.count() // WORDS_PER_TASK  # by number, as the few bytes of a word become many edges
+    looked_up = used.join(encode_words(words.repartition(tasks, "word"), pieces), "word")
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             if rows.num_rows:
