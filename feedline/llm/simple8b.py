@@ -17,17 +17,22 @@ _PAYLOAD = np.uint64((1 << 60) - 1)
 
 def _selectors(ids: np.ndarray) -> np.ndarray:
     """For each position, the selector of most ids that fit from there on."""
-    n = len(ids)
-    best = np.where(ids > _PAYLOAD, _ESCAPE, 1).astype(np.uint8)
-    where = np.arange(n, dtype=np.int32)
+    narrowest = np.zeros(len(ids), np.uint8)  # the last selector with room for each id
+    for count in COUNTS[1:]:
+        fits = ids < np.uint64(1 << 60 // int(count))
+        if not fits.any():
+            break
+        narrowest += fits
+    best = np.minimum(narrowest, 1)
+    run, size = narrowest, 1  # the least of each `size` neighbours
     for selector in range(2, len(COUNTS)):
-        count = int(COUNTS[selector])
-        large = np.where(ids >> np.uint64(60 // count) > 0, where, np.int32(n))
-        until = np.minimum.accumulate(large[::-1])[::-1]
-        fits = until - where >= count
+        while size < COUNTS[selector]:
+            run = np.minimum(run[:-1], narrowest[size:])
+            size += 1
+        fits = run >= selector
         if not fits.any():
             break
-        best[fits] = selector
+        best[: len(run)] += fits  # what fits here fits all selectors before
     return best
 
 
@@ -37,11 +42,11 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if not len(ids):
         return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     selectors = _selectors(ids)
-    after = (np.arange(len(ids)) + COUNTS[selectors]).tolist()
+    choice, counts = selectors.tobytes(), COUNTS.tolist()
     starts, at = [], 0
-    while at < len(after):
+    while at < len(choice):
         starts.append(at)
-        at = after[at]
+        at += counts[choice[at]]
     first = np.array(starts)
     chosen = selectors[first]
     words = chosen.astype(np.uint64) << np.uint64(60)
