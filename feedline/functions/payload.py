@@ -11,13 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT = "_corrupt_record"
-
-# Strict reading: no single quotes; bad text lands in the corrupt column.
-STRICT_JSON = {"allowSingleQuotes": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
-
-_OBJECT_START = r"^[ \t\r\n]*\{"
-_ARRAY_START = r"^[ \t\r\n]*\["
+# Strict reading: no single quotes, no NaN. Text that is not JSON gives nulls.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 
 
 def utf8_text(value: Column) -> Column:
@@ -26,26 +21,23 @@ def utf8_text(value: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
-def with_corrupt(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
-
-
-def parse_object(text: Column, schema: T.StructType) -> Column:
-    """Parse text as one strict JSON object; null unless it is one.
+def _whole(text: Column, kind: T.DataType) -> Column:
+    """Parse text that must be one JSON value and nothing more.
 
-    The result struct still carries the corrupt-record field, which is null
-    for every returned row.
+    The text is read as the field `value` of an object that also has the field
+    `end`. Trailing or broken text spoils that object, so `end` is 1 only if
+    the text was a whole value. A field of the wrong type inside the value is
+    null by itself.
     """
-    parsed = F.from_json(text, with_corrupt(schema), STRICT_JSON)
-    ok = text.rlike(_OBJECT_START) & parsed.isNotNull() & parsed[CORRUPT].isNull()
-    return F.when(ok, parsed)
+    wrapped = T.StructType([T.StructField("value", kind), T.StructField("end", T.IntegerType())])
+    return F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":1}')), wrapped, STRICT_JSON)
 
 
 def with_parsed_object(
     df: DataFrame, text: Column, schema: T.StructType, out: str = "payload", drop: tuple[str, ...] = ()
 ) -> DataFrame:
-    """df's columns (less `drop`) plus `out` = parse_object(text, schema),
-    parsed exactly once per row.
+    """df's columns (less `drop`) plus `out`: text parsed as one strict JSON
+    object, null unless it is one, parsed exactly once per row.
 
     The text and the parse are computed in projections of their own, and the
     checks read them from a one-element explode above. So the parse is not
@@ -53,18 +45,17 @@ def with_parsed_object(
     explode, where it would parse again.
     """
     staged = df.select("*", text.alias("_parse_text"))
-    staged = staged.select("*", F.from_json("_parse_text", with_corrupt(schema), STRICT_JSON).alias("_parsed"))
-    parsed = F.col("_parsed")
-    ok = F.col("_parse_text").rlike(_OBJECT_START) & parsed.isNotNull() & parsed[CORRUPT].isNull()
+    staged = staged.select("*", _whole(F.col("_parse_text"), schema).alias("_parsed"))
     keep = [c for c in df.columns if c not in drop]
-    return staged.select(*keep, F.explode(F.array(F.when(ok, parsed))).alias(out))
+    return staged.select(*keep, F.explode(F.array(F.when(F.col("_parsed.end") == 1, F.col("_parsed.value")))).alias(out))
 
 
 def is_json_array(text: Column) -> Column:
     """True when text is one JSON array (any elements)."""
-    return text.rlike(_ARRAY_START) & F.json_array_length(text).isNotNull()
+    parsed = _whole(text, T.ArrayType(T.StringType()))
+    return F.coalesce((parsed["end"] == 1) & parsed["value"].isNotNull(), F.lit(False))
 
 
 def is_strict_json(text: Column) -> Column:
     """True when text is exactly one valid JSON value (strict syntax)."""
-    return F.try_parse_json(text).isNotNull() & ~text.rlike(r"^[ \t\r\n]*'")
+    return F.coalesce(_whole(text, T.StringType())["end"] == 1, F.lit(False))

@@ -9,19 +9,20 @@ from pyspark.sql import functions as F
 MAX_EPOCH_SECONDS = 253402300799
 MIN_EPOCH_SECONDS = -62135596800
 
-_ISO_WITH_ZONE = ["yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]X"]
-_STRICT_DT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z$"
-_SQL_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_ISO_WITH_ZONE = ["yyyy-MM-dd'T'HH:mm[:ss][.SSSSSS]XXX", "yyyy-MM-dd'T'HH:mm[:ss][.SSSSSS]X"]
+_STRICT_DT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z\z"
+_SQL_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def event_time(raw: Column) -> Column:
     """The change time: whole epoch seconds (a number or digits, up to year
     9999), else ISO-8601 text with a zone, else null. Never raises."""
-    digits = raw.rlike(r"^-?[0-9]{1,19}$")
+    digits = raw.rlike(r"^-?[0-9]{1,19}\z")
     seconds = raw.try_cast("long")
     in_range = seconds.between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS)
     from_epoch = F.when(digits & in_range, F.timestamp_seconds(seconds))
-    from_iso = F.coalesce(*[F.try_to_timestamp(raw, F.lit(p)) for p in _ISO_WITH_ZONE])
+    micros = F.regexp_replace(raw, r"(\.[0-9]{6})[0-9]+", "$1")  # a timestamp holds no finer fraction
+    from_iso = F.coalesce(*[F.try_to_timestamp(micros, F.lit(p)) for p in _ISO_WITH_ZONE])
     return F.when(digits, from_epoch).otherwise(F.when(raw.contains("T"), from_iso))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _OCTET = r"(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-IPV4 = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}$"
+IPV4 = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}\z"
 _H = r"[0-9A-Fa-f]{1,4}"
 # IPv6 literal: eight groups, or fewer around one `::`.
 IPV6 = (
@@ -19,8 +19,16 @@ IPV6 = (
     rf"|({_H}:){{1,2}}(:{_H}){{1,5}}"
     rf"|{_H}:(:{_H}){{1,6}}"
     rf"|:(:{_H}){{1,7}}"
-    rf"|::)$"
+    rf"|::)\z"
 )
+_EMBEDDED = rf"^([0-9A-Fa-f:]*:){_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}\z"
+
+
+def _in_groups(user: Column) -> Column:
+    """An IPv6 literal that ends in an IPv4 address, with that as two groups."""
+    octet = [F.regexp_extract(user, _EMBEDDED, i).try_cast("int") for i in range(2, 6)]
+    groups = F.concat(F.regexp_extract(user, _EMBEDDED, 1), F.hex(octet[0] * 256 + octet[1]), F.lit(":"), F.hex(octet[2] * 256 + octet[3]))
+    return F.when(user.rlike(_EMBEDDED), groups).otherwise(user)
 
 
 def is_ipv4(user: Column) -> Column:
@@ -28,7 +36,7 @@ def is_ipv4(user: Column) -> Column:
 
 
 def is_ipv6(user: Column) -> Column:
-    return F.coalesce(user.rlike(IPV6), F.lit(False))
+    return F.coalesce(_in_groups(user).rlike(IPV6), F.lit(False))
 
 
 def is_anonymous(user: Column) -> Column:
@@ -38,6 +46,7 @@ def is_anonymous(user: Column) -> Column:
 
 def _ipv6_groups(user: Column) -> Column:
     """The eight 16-bit groups of an IPv6 literal as integers, `::` expanded."""
+    user = _in_groups(user)
     parts = F.split(user, "::", 2)
     head = F.when(F.size(parts) > 1, parts[0]).otherwise(user)
     tail = F.when(F.size(parts) > 1, parts[1]).otherwise(F.lit(""))

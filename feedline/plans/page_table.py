@@ -40,8 +40,10 @@ def message_elements(page_batches: DataFrame) -> DataFrame:
     arrays = msgs.where(F.col("_mreason").isNull() & is_json_array(F.col("text")))
     items = arrays.select(
         "source_partition", "source_offset",
-        F.posexplode(F.from_json("text", T.ArrayType(T.StringType()))).alias("pos", "item"),
+        F.posexplode(F.expr("try_variant_get(try_parse_json(text), '$', 'array<variant>')")).alias("pos", "item"),
     )
+    is_object = F.schema_of_variant("item").startswith("OBJECT")  # a string that holds JSON text is none
+    items = items.withColumn("item", F.when(is_object, F.to_json("item")))
     items = with_parsed_object(items, F.col("item"), COMPACT, out="element", drop=("item",))
     items = items.select("source_partition", "source_offset", F.col("pos").cast("int"), "element")
     e = F.col("element")
@@ -52,7 +54,7 @@ def message_elements(page_batches: DataFrame) -> DataFrame:
         .when(sql_datetime(e["timestamp"]).isNull(), F.lit("missing_timestamp"))
         .when(e["user_type"].isNull(), F.lit("missing_user_type"))
     )
-    items = items.withColumn("reason", reason).withColumn("element", F.col("element").dropFields("_corrupt_record"))
+    items = items.withColumn("reason", reason)
     return rejected.unionByName(items)
 
 

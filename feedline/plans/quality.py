@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from feedline.functions.payload import utf8_text
 from feedline.functions.times import seconds_between
 from feedline.operators.changes import valid_changes
-from feedline.operators.lookup import bounded_broadcast, name_namespaces, namespace_dimension
+from feedline.operators.lookup import name_namespaces, namespace_dimension
 from feedline.schemas import DECLARED_FIELDS, DECLARED_META_FIELDS
 
 
@@ -53,7 +53,7 @@ def namespace_lookup(records: DataFrame, namespaces: DataFrame) -> DataFrame:
 
 def unknown_namespaces(records: DataFrame, namespaces: DataFrame) -> DataFrame:
     """Namespace codes seen in changes but missing from the dimension."""
-    dim = bounded_broadcast(namespace_dimension(namespaces).select(F.col("code").alias("namespace")))
+    dim = namespace_dimension(namespaces).select(F.col("code").alias("namespace"))
     df = valid_changes(records).select("namespace", "domain")
     missing = df.join(dim, "namespace", "left_anti")
     return missing.groupBy("namespace").agg(

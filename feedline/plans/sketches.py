@@ -20,12 +20,13 @@ def distinct_editors_approx(records: DataFrame) -> DataFrame:
     """Approximate distinct editors and pages per site and UTC day.
 
     Per-group HLL sketches are built map-side and merged, so memory per group
-    is fixed whatever the feed size.
+    is fixed whatever the feed size. Sketches pass over empty strings, so
+    values carry a prefix.
     """
     df = valid_changes(records).where(F.col("change_timestamp").isNotNull())
     agg = df.groupBy("domain", F.col("change_timestamp_date").alias("day")).agg(
-        F.hll_sketch_agg("user", HLL_LG_K).alias("_u"),
-        F.hll_sketch_agg("title", HLL_LG_K).alias("_t"),
+        F.hll_sketch_agg(F.concat(F.lit("="), "user"), HLL_LG_K).alias("_u"),
+        F.hll_sketch_agg(F.concat(F.lit("="), "title"), HLL_LG_K).alias("_t"),
         F.count_distinct("meta_id").alias("changes"),
     )
     return agg.select(

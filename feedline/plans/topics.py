@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from feedline.functions.payload import utf8_text
 from feedline.functions.times import seconds_between, utc_date
-from feedline.operators.lookup import bounded_broadcast
 from feedline.operators.ordered import last_value_before
 from feedline.schemas import CHANGE_TOPIC, NEW_PAGE_TOPIC
 
@@ -42,7 +41,7 @@ def resume_positions(offsets: DataFrame, group: str, topic: str = CHANGE_TOPIC)
 def topic_resume(records: DataFrame, offsets: DataFrame, group: str = "archiver", topic: str = CHANGE_TOPIC) -> DataFrame:
     """Records a consumer group has not processed yet: offset >= its last
     commit per partition (0 without a commit)."""
-    starts = bounded_broadcast(resume_positions(offsets, group, topic))
+    starts = resume_positions(offsets, group, topic)
     joined = records.join(starts, "partition", "left")
     return joined.where(F.col("offset") >= F.coalesce("start", F.lit(0))).select("partition", "offset", "value")
 
@@ -61,7 +60,7 @@ def topic_tail_latest(records: DataFrame, start_time) -> DataFrame:
     ends = records.groupBy("partition").agg(
         F.coalesce(F.max(F.when(F.col("timestamp") <= start, F.col("offset"))) + 1, F.lit(0)).alias("end")
     )
-    joined = records.join(bounded_broadcast(ends), "partition")
+    joined = records.join(ends, "partition")
     return joined.where(F.col("offset") >= F.col("end")).select("partition", "offset", "value")
 
 
