@@ -15,7 +15,6 @@ from feedline.sinks.workspace import staged
 
 SEQUENCE_TOKENS = 2048
 GROUP_PIECES = 50_000  # pieces packed together on average; each group wastes less than about one sequence
-PATIENCE = 16  # sequences that the search gives up on before it ends
 
 
 def token_pieces(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, vocabulary: str | None = None) -> DataFrame:
@@ -66,60 +65,128 @@ def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     return bins, np.array(free, np.int64)
 
 
-def _exchange(sizes: np.ndarray, bins: np.ndarray, free: np.ndarray, source: int) -> bool:
-    """Shift as much as one exchange can from `source` into a fuller bin.
+class _OpenBins:
+    """Bins with room, found by the sizes they hold.
 
-    Tries to move an item, to swap it for a smaller one, and to swap two of
-    them for one. Any shift into a fuller bin raises the sum of squared fills.
+    Items of one size are alike, so a bin is the number of items it has of
+    each size. Size 0 stands for no item at all, and every bin has it.
     """
-    mine = np.flatnonzero(bins == source)
-    fuller = free <= free[source]
-    fuller[source] = False
-    room = np.where(fuller, free, -1)
-    best, change = 0, None
-    for x in mine:
-        if sizes[x] > best and room.max(initial=-1) >= sizes[x]:
-            target = int(np.where(room >= sizes[x], room, np.iinfo(np.int64).max).argmin())
-            best, change = int(sizes[x]), ([x], None, target)
-    theirs = room[bins]
-    groups = [[x] for x in mine] + [[x, y] for i, x in enumerate(mine[:24]) for y in mine[i + 1 : 24]]
-    for out in groups:
-        gain = sizes[out].sum() - sizes
-        gain[gain > theirs] = 0
-        y = int(gain.argmax())
-        if gain[y] > best:
-            best, change = int(gain[y]), (out, y, int(bins[y]))
-    if change is None:
-        return False
-    out, back, target = change
-    bins[out] = target
-    if back is not None:
-        bins[back] = source
-    free[source] += best
-    free[target] -= best
-    return True
+
+    def __init__(self, held: list[dict[int, int]], free: list[int], capacity: int) -> None:
+        self.held, self.free, self.width = held, free, capacity + 1
+        self.having: dict[int, set[int]] = {}  # size * width + room: bins
+        self.rooms = [0] * self.width  # of each size: bit r is set if a bin with room r has it
+        self.sizes = np.arange(self.width)
+        self.reach = self.sizes.copy()  # of each size: itself and the most room, up to `limit`, of a bin that has it
+        self.limit = capacity
+        for at in range(len(free)):
+            self.add(at)
+
+    def add(self, at: int) -> None:
+        room = self.free[at]
+        if not 0 < room < self.width - 1:
+            return
+        for size in (0, *self.held[at]):
+            self.having.setdefault(size * self.width + room, set()).add(at)
+            self.rooms[size] |= 1 << room
+            if room <= self.limit and size + room > self.reach[size]:
+                self.reach[size] = size + room
+
+    def remove(self, at: int) -> None:
+        room = self.free[at]
+        if not 0 < room < self.width - 1:
+            return
+        for size in (0, *self.held[at]):
+            bins = self.having[size * self.width + room]
+            bins.remove(at)
+            if not bins:
+                self.rooms[size] ^= 1 << room
+                if self.reach[size] == size + room:
+                    self._look_up(size)
+
+    def _look_up(self, size: int) -> None:
+        self.reach[size] = size + max((self.rooms[size] & (2 << self.limit) - 1).bit_length() - 1, 0)
+
+    def limit_room(self, limit: int) -> None:
+        """From now on only bins with at most this room take part."""
+        if limit == self.limit:
+            return
+        changed = np.flatnonzero(self.reach - self.sizes > limit).tolist() if limit < self.limit else range(self.width)
+        self.limit = limit
+        for size in changed:
+            self._look_up(size)
+
+    def exchange(self, source: int) -> bool:
+        """Shift as much as one exchange can from `source`, which is not among
+        the bins, into one of them.
+
+        An exchange moves one or two items, or swaps them for a smaller one.
+        """
+        mine = self.held[source]
+        singles = np.fromiter(mine, np.int64, len(mine))
+        pairs = (singles[:, None] + singles)[~np.diag([n < 2 for n in mine.values()])]
+        below = np.zeros(self.width, np.int64)  # the largest load that can leave, up to each size
+        below[singles] = singles
+        below[pairs] = pairs
+        np.maximum.accumulate(below, out=below)
+        gains = below[self.reach] - self.sizes
+        back = int(gains.argmax())
+        gain = int(gains[back])
+        if gain <= 0:
+            return False
+        load = gain + back
+        out = [load] if load in mine else next([x, load - x] for x in mine if mine.get(load - x, 0) > (2 * x == load))
+        target = next(iter(self.having[back * self.width + int(self.reach[back]) - back]))
+        self.remove(target)
+        for giver, taker, items in ((source, target, out), (target, source, [back] if back else [])):
+            for size in items:
+                self.held[taker][size] = self.held[taker].get(size, 0) + 1
+                self.held[giver][size] -= 1
+                if not self.held[giver][size]:
+                    del self.held[giver][size]
+        self.free[source] += gain
+        self.free[target] -= gain
+        self.add(target)
+        return True
 
 
 def pack_sizes(sizes: np.ndarray, capacity: int = SEQUENCE_TOKENS) -> np.ndarray:
     """The bin of each item: best fit, then a local search that empties bins.
 
-    The search drains the emptiest bin by exchanges until it is empty or none
-    helps. It ends when no fewer bins could hold the items, or after
-    `PATIENCE` bins that could not be emptied.
+    The search goes over all bins with room, emptiest first, and shifts what
+    it can from each into bins that are as full or fuller. Every shift raises
+    the sum of squared fills, so the search comes to an end: when no fewer
+    bins could hold the items, or a whole pass has found no exchange.
     """
-    bins, free = best_fit(sizes, capacity)
+    bins, room = best_fit(sizes, capacity)
     least = -(-int(sizes.sum()) // capacity)
-    stuck: set[int] = set()
-    while (free < capacity).sum() > least and len(stuck) < PATIENCE:
-        open_bins = np.where((free < capacity) & (free > 0), free, -1)
-        open_bins[list(stuck)] = -1
-        source = int(open_bins.argmax())
-        if open_bins[source] < 0:
-            break
-        while free[source] < capacity:
-            if not _exchange(sizes, bins, free, source):
-                stuck.add(source)
+    used = len(room)
+    if used <= least:
+        return bins
+    held: list[dict[int, int]] = [{} for _ in range(used)]
+    for at, size in zip(bins.tolist(), sizes.tolist(), strict=True):
+        held[at][size] = held[at].get(size, 0) + 1
+    free = room.tolist()
+    found = _OpenBins(held, free, capacity)
+    shifts, before = 0, -1
+    while used > least and shifts > before:
+        before = shifts
+        stuck: dict[frozenset[tuple[int, int]], int] = {}  # contents that no exchange helped, after how many shifts
+        for level, source in sorted((-free[b], b) for b in range(len(free)) if 0 < free[b] < capacity):
+            if used <= least:
                 break
+            contents = frozenset(held[source].items())
+            if free[source] != -level or stuck.get(contents) == shifts:  # one that was shifted into waits for the next pass
+                continue
+            found.limit_room(free[source])
+            found.remove(source)
+            while free[source] < capacity and found.exchange(source):
+                shifts += 1
+            used -= free[source] == capacity
+            found.add(source)
+            stuck[frozenset(held[source].items())] = shifts
+    slots = [(size, at) for at, items in enumerate(held) for size, n in items.items() for _ in range(n)]
+    bins[np.argsort(sizes, kind="stable")] = [at for _, at in sorted(slots)]
     return bins
 
 

@@ -61,6 +61,13 @@ def test_local_search_empties_bins_that_best_fit_leaves():
     assert len(np.unique(bins)) <= -(-sizes.sum() // 100) + 12
 
 
+def test_the_search_goes_on_while_any_exchange_helps():
+    sizes = np.where(np.arange(6000) % 3 == 0, 740, 650)  # best fit never puts the two together
+    bins = pack_sizes(sizes, 2048)
+    assert np.bincount(bins, sizes).max() <= 2048
+    assert len(np.unique(bins)) <= 2001
+
+
 def test_words_hold_ids_of_any_size():
     rng = np.random.default_rng(4)
     for n in (0, 1, 59, 60, 61, 1000):
