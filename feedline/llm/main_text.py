@@ -144,17 +144,34 @@ def _beside(path: Path) -> bool:
     return False
 
 
+def template_texts(pages: list[set[str]]) -> set[str]:
+    """Blocks that over half of at least four different pages have.
+
+    Pages are copies of one another if their longest blocks are the same,
+    leaving out blocks that all pages have. Copies count as one page.
+    """
+    everywhere = set.intersection(*filter(None, pages)) if any(pages) else set()
+    having: dict[str, set[str]] = defaultdict(set)
+    different = set()
+    for texts in pages:
+        longest = max(texts - everywhere, key=lambda t: (len(t), t), default="")
+        different.add(longest)
+        for text in texts:
+            having[text].add(longest)
+    return {t for t, found in having.items() if len(different) >= 4 and 2 * len(found) > len(different)}
+
+
 def main_texts(pages: list[Page]) -> list[str]:
     """The main text of each page of a host.
 
     Blocks are sorted into slots: the innermost template element around them.
     Slots of menus, adverts and the like go. Where a page has an article, its
     slots are the text. Elsewhere all that remains is, but for blocks that
-    most of at least four pages repeat, which are the template's own words.
+    most of at least four different pages repeat, which are the template's
+    own words.
     """
     template = deduce_template(pages)
     beside: dict[Path, bool] = {}
-    repeated: dict[str, int] = defaultdict(int)
     kept = []
     for page in pages:
         left = []
@@ -167,12 +184,10 @@ def main_texts(pages: list[Page]) -> list[str]:
                     slot = slot[:-1]
                 left.append((any(e.split(" ", 1)[0] in _MAIN for e in slot or path), text))
         kept.append(left)
-        for text in {t for is_main, t in left if not is_main}:
-            repeated[text] += 1
+    fixed = template_texts([{t for is_main, t in left if not is_main} for left in kept])
     out = []
     for left in kept:
         has_article = any(is_main for is_main, _ in left)
-        fixed = {t for _, t in left if len(pages) >= 4 and 2 * repeated[t] > len(pages)}
         out.append("\n".join(t for is_main, t in left if (is_main if has_article else t not in fixed)))
     return out
 
