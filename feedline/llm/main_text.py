@@ -41,6 +41,7 @@ _BLOCKS = {
 _CLOSES = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}}
 _ASIDE = {"aside", "button", "dialog", "footer", "form", "head", "menu", "nav", "select", *_RAW}
 _MAIN = {"article", "main"}
+_NEVER_ASIDE = {"html", "body", "h1", "h2", "h3", "h4", "h5", "h6", *_MAIN}
 _ASIDE_LABEL = re.compile(
     r"(?:^|[^a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|login|menus?|modal|nav|navbar|navigation"
     r"|newsletter|notices?|pagination|popup|promo\w*|related|replies|responses|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widgets?)(?![a-z])",
@@ -133,17 +134,64 @@ def deduce_template(pages: list[Page]) -> set[Path]:
     return template
 
 
-def _beside(path: Path) -> bool:
-    """Whether any element around a block is not part of an article."""
+def _set_apart(element: str) -> bool:
+    """Whether an element's labels hint that it stands beside an article.
+
+    Headings, articles and the page itself are never beside one.
+    """
+    name, _, labels = element.partition(" ")
+    return bool(labels) and name not in _NEVER_ASIDE and bool(_ASIDE_LABEL.search(labels))
+
+
+def _beside(path: Path, around: set[Path]) -> bool:
+    """Whether any element around a block, but for those `around` articles, is
+    not part of an article."""
     inside = False
-    for element in path:
-        name, _, labels = element.partition(" ")
+    for i, element in enumerate(path, 1):
+        name = element.split(" ", 1)[0]
         inside = inside or name in _MAIN
-        if name in _ASIDE or name == "header" and not inside or labels and name not in ("html", "body") and _ASIDE_LABEL.search(labels):
+        if path[:i] not in around and (name in _ASIDE or name == "header" and not inside or _set_apart(element)):
             return True
     return False
 
 
+def around_articles(pages: list[Page]) -> set[Path]:
+    """Element kinds that hold the article of a page, whatever their labels say.
+
+    They are those around a page's longest article or main element, unless
+    more text stands in no such element and has no label that sets it apart.
+    On pages without one they are the kinds that hold over half of the text.
+    """
+    around: set[Path] = set()
+    held: dict[Path, int] = defaultdict(int)
+    whole: dict[Path, int] = defaultdict(int)
+    for page in pages:
+        articles: dict[Path, int] = defaultdict(int)
+        inside: dict[Path, int] = defaultdict(int)
+        total = plain = 0
+        for path, text in page.blocks:
+            names = [e.split(" ", 1)[0] for e in path]
+            if any(n in _ASIDE and n != "form" for n in names):
+                continue
+            total += len(text)
+            main = next((i for i, n in enumerate(names, 1) if n in _MAIN), None)
+            if main:
+                articles[path[:main]] += len(text)
+            elif "form" not in names and not any(map(_set_apart, path)):
+                plain += len(text)
+            for i in range(1, len(path) + 1):
+                inside[path[:i]] += len(text)
+        if articles:
+            longest = max(articles, key=articles.__getitem__)
+            if articles[longest] >= plain:
+                around.update(longest[:i] for i in range(1, len(longest) + 1))
+        else:
+            for path, n in inside.items():
+                held[path] += n
+                whole[path] += total
+    return around | {path for path, n in held.items() if 2 * n > whole[path]}
+
+
 def template_texts(pages: list[set[str]]) -> set[str]:
     """Blocks that over half of at least four different pages have.
 
@@ -170,14 +218,14 @@ def main_texts(pages: list[Page]) -> list[str]:
     most of at least four different pages repeat, which are the template's
     own words.
     """
-    template = deduce_template(pages)
+    template, around = deduce_template(pages), around_articles(pages)
     beside: dict[Path, bool] = {}
     kept = []
     for page in pages:
         left = []
         for path, text in page.blocks:
             if path not in beside:
-                beside[path] = _beside(path)
+                beside[path] = _beside(path, around)
             if not beside[path]:
                 slot = path
                 while slot and slot not in template:
