@@ -20,8 +20,14 @@ from feedline.sinks.workspace import staged
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language can be told; those without a letter go."""
-    found = identify(docs, learn_languages(docs), prefix="_")
+    """Documents whose language can be told; those without a letter go.
+
+    Where no document has a label to learn from, all with a letter stay.
+    """
+    model = learn_languages(docs.where(F.col("lang") != UNDETERMINED))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify(docs, model, prefix="_")
     return found.where(F.col("_lang_pred") != UNDETERMINED).select(docs.columns)
 
 
