@@ -45,6 +45,21 @@ def test_an_edit_changes_only_the_anchors_near_it(spark):
     assert like[2] < like[1]
 
 
+def test_long_texts_that_share_a_passage_are_a_little_alike(spark):
+    rng = random.Random(9)
+    shared, *own = [[f"{rng.randrange(10**6)}" for _ in range(n)] for n in (250, *[10_000] * 8)]
+    rows = add_fingerprint(documents(spark, [" ".join([*words[:5000], *shared, *words[5000:]]) for words in own]), "text", "fp")
+    pairs = rows.select("doc_id", "fp").join(rows.select(F.col("doc_id").alias("other"), F.col("fp").alias("fp2")), F.col("doc_id") < F.col("other"))
+    assert all(0 < r.like < 0.1 for r in pairs.select(likeness(F.col("fp"), F.col("fp2")).alias("like")).collect())
+
+
+def test_every_text_with_words_has_a_fingerprint_of_its_own(spark):
+    texts = [" ".join(f"{random.Random(n * 100 + i).randrange(1000, 9999)}" for i in range(n)) for n in range(1, 9)]
+    texts += [" ".join(f"{random.Random(i * 7 + k).randrange(1000, 9999)}" for k in range(5)) for i in range(200, 240)]
+    prints = [tuple(r.fp) for r in add_fingerprint(documents(spark, texts), "text", "fp").select("fp").collect()]
+    assert all(prints) and len(set(prints)) == len(texts)
+
+
 @pytest.mark.parametrize("block", [7, 4096])
 def test_top_scores_equal_those_of_all_pairs(spark, block):
     rng = random.Random(8)
