@@ -14,6 +14,9 @@ EACH = 200  # findings of each kind
 #: Random strings, as SQL over a, b (64 hex digits each), r (86 letters and digits) and n (a number).
 _FORMS = {
     "access_id": "concat(element_at(array('AKIA', 'ASIA', 'AGPA'), 1 + n % 3), left(regexp_replace(upper(concat(r, a, b, r)), '[^A-Z2-7]', ''), 16))",
+    "access_id_letters": "concat('AKIA', left(regexp_replace(upper(concat(r, a, b, r)), '[^A-Z]', ''), 16))",
+    "prefixed_letters": "concat(element_at(array('ghp_', 'sk_live_', 'xoxb-', 'glpat-', 'npm_'), 1 + n % 5), left(regexp_replace(concat(r, r), '[^A-Za-z]', ''), 32))",
+    "weak_password": "concat(element_at(array('hunter', 'dragon', 'blue', 'monkey', 'sun', 'qwe'), 1 + n % 6), n % 100, left(a, n % 3))",
     "hex_18": "left(a, 18)",
     "hex_32": "left(a, 32)",
     "hex_40": "left(a, 40)",
@@ -31,6 +34,7 @@ _FORMS = {
     "name": "concat(element_at(array('maximum', 'default', 'current'), 1 + n % 3), element_at(array('Connection', 'Customer', 'Window'), 1 + n % 3), 'Count', n % 100)",
     "time": "concat('2024-0', 1 + n % 9, '-1', n % 10, 'T0', n % 10, ':', 10 + n % 50, ':00.000')",
     "word": "element_at(array('changeme', 'undefined', 'required', 'localhost', 'production', 'information', 'something', 'your-password-here', 'xxxxxxxxxxxx'), 1 + n % 9)",
+    "plain_word": "element_at(array('required', 'correct', 'wrong', 'stored', 'never', 'sent', 'long', 'manager', 'reset', 'that', 'with', 'ingredient', 'question', 'valid', 'page', 'from'), 1 + n % 16)",
     "long_word": "concat(element_at(array('verantwort', 'interoper', 'constitu'), 1 + n % 3), element_at(array('lichkeiten', 'ability', 'tionally'), 1 + n % 3), n % 100)",
     "dashes": "concat(repeat(element_at(array('-', '=', '.', '_'), 1 + n % 4), 20), n % 10)",
 }
@@ -38,7 +42,12 @@ _FORMS = {
 _KINDS = [
     (True, "was in the ", "access_id", " and then"),
     (True, "aws_access_key_id = ", "access_id", "\n"),
+    (True, "was in the ", "access_id_letters", " and then"),
     (True, "with ", "prefixed", " as before"),
+    (True, "with ", "prefixed_letters", " as before"),
+    (True, "the password is ", "weak_password", " for"),
+    (True, "my password ", "weak_password", " and"),
+    (True, "pwd=", "weak_password", "\n"),
     (True, 'token = "', "hex_40", '" in the'),
     (True, "api_key: ", "hex_32", "\n"),
     (True, "secret=", "hex_64", "&next"),
@@ -65,6 +74,10 @@ _KINDS = [
     (False, "date: ", "time", "\n"),
     (False, "password=", "word", " and"),
     (False, "status: ", "word", "\n"),
+    (False, "the password is ", "plain_word", " and"),
+    (False, "a secret ", "plain_word", " of"),
+    (False, "the key ", "plain_word", " in"),
+    (False, "login: ", "plain_word", "\n"),
     (False, "one: ", "long_word", " and"),
     (False, "in the ", "long_word", " of"),
     (False, "text\n", "dashes", "\n"),
