@@ -56,13 +56,14 @@ class SortedLists:
             read, depth = depth, depth * 4
 
 
-def whole_vectors(rows: DataFrame, vector: str = "embedding") -> DataFrame:
-    """vec_id and its components as floor(256 x); vectors that are null, empty
-    or hold a null or non-finite component are left out."""
+def whole_vectors(rows: DataFrame, vector: str = "embedding", keep: tuple[str, ...] = ()) -> DataFrame:
+    """vec_id, the columns to keep, and v, the components as floor(256 x);
+    vectors that are null, empty or hold a null or non-finite component are
+    left out."""
     x = F.col(vector)
     bad = F.exists(x, lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
     whole = F.transform(x, lambda v: F.floor(v.cast("double") * 256).cast("long"))
-    return rows.where(x.isNotNull() & (F.size(x) > 0) & ~bad).select(F.col("vec_id").cast("long").alias("vec_id"), whole.alias("v"))
+    return rows.where(x.isNotNull() & (F.size(x) > 0) & ~bad).select(F.col("vec_id").cast("long").alias("vec_id"), *keep, whole.alias("v"))
 
 
 def _matrix(column: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
