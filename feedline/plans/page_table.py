@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedline.functions.payload import is_json_array, is_strict_json, utf8_text, with_parsed_object
+from feedline.functions.payload import array_objects, json_value, utf8_text, with_parsed_object
 from feedline.functions.times import sql_datetime
 from feedline.operators.changes import first_deliveries, valid_changes
 from feedline.operators.sequence import running_position
@@ -17,6 +17,23 @@ from feedline.schemas import COMPACT, COMPACT_COLUMNS
 OFFSETS_PER_BUCKET = 1 << 16
 
 
+def _messages(page_batches: DataFrame) -> DataFrame:
+    """partition, offset, whether there are bytes, the text if they are UTF-8,
+    and `json`, the text if it is one JSON value. The reading is fenced by an
+    explode, so later steps don't repeat it."""
+    text = page_batches.select("partition", "offset", F.col("value").isNotNull().alias("filled"), utf8_text(F.col("value")).alias("text"))
+    read = text.select("partition", "offset", "filled", F.explode(F.array(F.struct("text", json_value(F.col("text")).alias("json")))).alias("m"))
+    return read.select("partition", "offset", "filled", "m.text", "m.json")
+
+
+def _pages(messages: DataFrame, keep: list[str]) -> DataFrame:
+    """One row for each element of array messages: `keep`, pos and element
+    (null unless it is an object)."""
+    arrays = messages.where(F.col("json").startswith("[") & F.col("text").rlike(r"^[ \t\r\n]*\["))
+    items = arrays.select(*keep, F.posexplode(array_objects(F.col("json"))).alias("pos", "item"))
+    return with_parsed_object(items, F.col("item"), COMPACT, out="element", drop=("item",))
+
+
 def message_elements(page_batches: DataFrame) -> DataFrame:
     """Batch messages → message rejects (pos null) and array elements.
 
@@ -24,28 +41,15 @@ def message_elements(page_batches: DataFrame) -> DataFrame:
     fields, null when the element is not an object), reason (null when the
     element loads). Lone objects, scalars and empty arrays give no rows.
     """
-    text = utf8_text(F.col("value"))
-    msgs = page_batches.select(
-        F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
-        F.col("value"), text.alias("text"),
+    place = [F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset")]
+    msgs = _messages(page_batches)
+    msg_reason = F.when(F.col("filled") & F.col("text").isNull(), F.lit("not_utf8")).when(
+        F.col("text").isNotNull() & F.col("json").isNull(), F.lit("unparsable")
     )
-    msg_reason = F.when(F.col("value").isNotNull() & F.col("text").isNull(), F.lit("not_utf8")).when(
-        F.col("text").isNotNull() & ~is_strict_json(F.col("text")), F.lit("unparsable")
+    rejected = msgs.where(msg_reason.isNotNull()).select(
+        *place, F.lit(None).cast("int").alias("pos"), F.lit(None).cast(COMPACT).alias("element"), msg_reason.alias("reason")
     )
-    msgs = msgs.withColumn("_mreason", msg_reason)
-    rejected = msgs.where(F.col("_mreason").isNotNull()).select(
-        "source_partition", "source_offset", F.lit(None).cast("int").alias("pos"),
-        F.lit(None).cast(COMPACT).alias("element"), F.col("_mreason").alias("reason"),
-    )
-    arrays = msgs.where(F.col("_mreason").isNull() & is_json_array(F.col("text")))
-    items = arrays.select(
-        "source_partition", "source_offset",
-        F.posexplode(F.expr("try_variant_get(try_parse_json(text), '$', 'array<variant>')")).alias("pos", "item"),
-    )
-    is_object = F.schema_of_variant("item").startswith("OBJECT")  # a string that holds JSON text is none
-    items = items.withColumn("item", F.when(is_object, F.to_json("item")))
-    items = with_parsed_object(items, F.col("item"), COMPACT, out="element", drop=("item",))
-    items = items.select("source_partition", "source_offset", F.col("pos").cast("int"), "element")
+    items = _pages(msgs, ["partition", "offset"]).select(*place, F.col("pos").cast("int"), "element")
     e = F.col("element")
     reason = (
         F.when(e.isNull(), F.lit("unparsable"))
@@ -90,25 +94,14 @@ def page_table_additions(page_batches: DataFrame, page_rows: DataFrame) -> DataF
 def page_rebatch(page_batches: DataFrame, size: int = 10) -> DataFrame:
     """Elements of array messages regrouped per partition into chunks of ten,
     remainders carried across messages; no validation."""
-    text = utf8_text(F.col("value"))
-    arrays = page_batches.select("partition", "offset", text.alias("text")).where(
-        is_strict_json(F.col("text")) & is_json_array(F.col("text"))
-    )
-    arrays = arrays.withColumn("items", F.from_json("text", T.ArrayType(T.StringType())))
-    # Message start positions from the sizes of earlier messages, then one row per element.
-    starts = running_position(
-        arrays, ["offset"], F.floor(F.col("offset") / OFFSETS_PER_BUCKET), group=["partition"],
-        weight=F.size("items"), out="_start",
+    items = _pages(_messages(page_batches), ["partition", "offset"])
+    numbered = running_position(
+        items, ["offset", "pos"], F.floor(F.col("offset") / OFFSETS_PER_BUCKET), group=["partition"]
     )
-    items = starts.select("partition", "_start", F.posexplode("items").alias("pos", "item"))
-    element = F.from_json(F.col("item"), COMPACT)
-    # The parse gets a projection of its own, so it runs once per element
-    # rather than once per extracted field.
-    items = items.select("partition", "_start", "pos", F.when(F.col("item").rlike(r"^[ \t\r\n]*\{"), element).alias("_e"))
-    n = F.col("_start") + F.col("pos")
-    return items.select(
+    n = F.col("n")
+    return numbered.select(
         "partition", F.floor(n / size).cast("long").alias("chunk_no"), (n % size).cast("int").alias("chunk_pos"),
-        *[F.col("_e")[c].alias(c) for c in COMPACT_COLUMNS],
+        *[F.col("element")[c].alias(c) for c in COMPACT_COLUMNS],
     )
 
 

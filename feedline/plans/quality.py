@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedline.functions.payload import utf8_text
+from feedline.functions.payload import json_value, utf8_text
 from feedline.functions.times import seconds_between
 from feedline.operators.changes import valid_changes
 from feedline.operators.lookup import name_namespaces, namespace_dimension
@@ -17,7 +17,7 @@ def change_record_quality(records: DataFrame) -> DataFrame:
     """Records whose value yields no JSON object, with the first failing reason."""
     value = F.col("value")
     text = utf8_text(value)
-    parsed = F.try_parse_json(text)
+    parsed = json_value(text)
     reason = (
         F.when(value.isNull(), F.lit("null_value"))
         .when(text.isNull(), F.lit("not_utf8"))

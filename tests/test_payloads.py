@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from feedline.functions.payload import is_json_array, is_strict_json, with_parsed_object
 from feedline.functions.times import event_time, strict_dt_text
 from feedline.functions.users import canonical_address, is_anonymous
-from feedline.plans.page_table import message_elements
+from feedline.plans.page_table import message_elements, page_rebatch
 from feedline.sinks.console import show_lines
 
 SCHEMA = T.StructType().add("id", "long").add("minor", "boolean").add("meta", T.StructType().add("dt", "string"))
@@ -22,6 +22,8 @@ def test_only_one_whole_object_is_a_payload(spark):
     texts = {
         '{"id":1}': (1, None), ' {"id":7}\n': (7, None), '{"id":2,"minor":"no"}': (2, None), '{"minor":true,"meta":5}': (None, True),
         '{"id":1}{"id":2}': None, '{"id":1} x': None, '{"id":NaN}': None, '{"id":1': None, "{'id':1}": None,
+        '{"id":1},"x":2': None, '{"id":1},"value":{"id":9}': None, '{"id":1},"end":1} junk': None, '{"id":1},{"id":2}': None, '{"id":1}] junk': None,
+        '{"id":1},{"_seal":5}] junk': None, '{"id":1},': None, '{"id":1,"id":3,"_seal":4}': (3, None),
         "[1]": None, "5": None, "null": None, "": None,
     }
     rows = with_parsed_object(column(spark, texts), F.col("text"), SCHEMA).collect()
@@ -29,13 +31,14 @@ def test_only_one_whole_object_is_a_payload(spark):
 
 
 def test_arrays_and_values_have_nothing_behind_them(spark):
-    rows = column(spark, ["[1]", "[]", "[1] x", '{"a":1}', '"a"', "[1", "'a'", None]).select(
+    rows = column(spark, ["[1]", "[]", "[1] x", '{"a":1}', '"a"', '"[1"', "[1", "'a'", '[1],"a":2', '1,"a":2', "[1],[2]", "1,2", "[1]]", "null", None]).select(
         "text", is_json_array(F.col("text")).alias("array"), is_strict_json(F.col("text")).alias("json")
     )
     found = {r.text: (r.array, r.json) for r in rows.collect()}
     assert found == {
         "[1]": (True, True), "[]": (True, True), "[1] x": (False, False), '{"a":1}': (False, True), '"a"': (False, True),
-        "[1": (False, False), "'a'": (False, False), None: (False, False),
+        "[1": (False, False), "'a'": (False, False), None: (False, False), '"[1"': (False, True), "null": (False, True),
+        **dict.fromkeys(['[1],"a":2', '1,"a":2', "[1],[2]", "1,2", "[1]]"], (False, False)),
     }
 
 
@@ -47,6 +50,15 @@ def test_a_string_that_holds_an_object_is_no_page(spark):
     assert rows == [(0, None, 9007199254740993), (1, "unparsable", None), (2, "unparsable", None), (3, "unparsable", None)]
 
 
+def test_pages_with_repeated_keys_are_kept(spark):
+    page = '{"id":8,"id":9,"domain":"a.example","timestamp":"2026-03-01 00:00:00","user_type":"bot"}'
+    batches = spark.createDataFrame([(0, 0, bytearray(f"[{page}, 5]".encode()))], "partition int, offset long, value binary")
+    assert [(r.pos, r.reason, r.element and r.element.id) for r in message_elements(batches).collect()] == [(0, None, 9), (1, "unparsable", None)]
+    text = page.replace('"', '\\"')
+    batches = spark.createDataFrame([(0, 0, bytearray(f'["{text}", {{"id":1}}]'.encode()))], "partition int, offset long, value binary")
+    assert sorted((r.chunk_pos, r.id) for r in page_rebatch(batches).collect()) == [(0, None), (1, 1)]
+
+
 def test_times_keep_to_their_form(spark):
     texts = ["2026-03-01T00:00:00.123456789Z", "2026-03-01T00:00Z", "2026-03-01T00:00:00Z\n", "1772323200", "1772323200\n", "junk"]
     rows = column(spark, texts).select(F.unix_seconds(event_time(F.col("text"))), strict_dt_text(F.col("text"))).collect()
