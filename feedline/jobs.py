@@ -22,6 +22,8 @@ from feedline.plans import (
     timelines,
     topics,
 )
+from feedline.sinks import archive
+from feedline.sinks.workspace import scratch
 from feedline.sources.tables import read_table
 
 
@@ -316,30 +318,24 @@ def page_rows_enrich(spark, folder):
 
 
 # Archive (batch writes into a fresh folder under the checkpoint folder)
-def _written_archive(spark, folder):
-    from feedline.sinks.archive import read_archive, write_archive
-    from feedline.sinks.workspace import scratch
-
+def written_archive(spark, folder) -> str:
+    """Archive the change topic as partitioned Parquet; returns the archive's path."""
     path = scratch(spark, "archive")
-    write_archive(archive_rows(_changes(spark, folder)), path)
-    return read_archive(spark, path)
+    archive.write_archive(archive_rows(_changes(spark, folder)), path)
+    return path
 
 
 def change_archive(spark, folder):
-    """Archive the change topic as partitioned Parquet and read it back."""
-    return _written_archive(spark, folder)
+    """Archive the change topic and read it back."""
+    return archive.read_archive(spark, written_archive(spark, folder))
 
 
 def archive_partition_counts(spark, folder):
-    from feedline.sinks.archive import partition_counts
-
-    return partition_counts(_written_archive(spark, folder))
+    return archive.partition_counts(archive.read_archive(spark, written_archive(spark, folder)))
 
 
 def archive_slice(spark, folder, from_date: str = "2026-03-03", to_date: str = "2026-03-05", sites=()):
-    from feedline.sinks.archive import archive_slice as slice_archive
-
-    return slice_archive(_written_archive(spark, folder), from_date, to_date, sites)
+    return archive.archive_slice(spark, written_archive(spark, folder), from_date, to_date, sites)
 
 
 def frames_to_archive(spark, folder):

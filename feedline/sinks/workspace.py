@@ -28,6 +28,13 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     p.getFileSystem(conf).mkdirs(p)
 
 
+def children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it doesn't exist."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write df once as Parquet into a new scratch folder and read it back.
 

@@ -70,10 +70,9 @@ def read_capture_files(spark: SparkSession, path: str, crlf: bool = False, strea
     return raw.select(F.input_file_name().alias("capture_file"), F.col("value").alias("frame_text"))
 
 
-def frames_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def frames_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed frame rows (Parquet, FRAME schema) as a stream, oldest file first."""
-    return (
-        spark.readStream.schema(FRAME)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(landing_dir)
-    )
+    reader = spark.readStream.schema(FRAME)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(landing_dir)

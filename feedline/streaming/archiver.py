@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from feedline.operators.changes import archive_rows
 from feedline.sinks.archive import read_archive, start_archive_stream
@@ -54,39 +54,53 @@ def live_count(spark: SparkSession, name: str = "archive_row_count") -> DataFram
     return spark.sql(f"SELECT coalesce(max(qty), 0) AS qty FROM {name}")
 
 
-def report_count(spark: SparkSession, name: str, rounds: int, every_seconds: float = 5.0, report=print) -> None:
-    """Report the live count every `every_seconds`, or that its query is gone."""
-    for _ in range(rounds):
-        active = {q.name for q in spark.streams.active}
-        if name in active:
-            report(f"archived rows: {live_count(spark, name).first()['qty']}")
-        else:
-            report(f"query {name} is not running")
-        time.sleep(every_seconds)
-
-
-def stop_all(spark: SparkSession, order: list[str] | None = None) -> list[tuple[str, str]]:
-    """Orderly stop: queries named in `order` first (e.g. the count before
-    ingestion), then the rest. Returns (id, name) of the stopped queries."""
-    active = list(spark.streams.active)
-    rank = {n: i for i, n in enumerate(order or [])}
-    stopped = []
-    for q in sorted(active, key=lambda q: rank.get(q.name, len(rank))):
-        stopped.append((q.id, q.name))
-        q.stop()
-    return stopped
+def stop_queries(spark: SparkSession, names: list[str]) -> list[tuple[str, str]]:
+    """Stop the named queries in that order (the count before ingestion, say)
+    and leave all others running. Returns (id, name) of those stopped."""
+    running = {q.name: q for q in spark.streams.active}
+    stopped = [running[name] for name in names if name in running]
+    for query in stopped:
+        query.stop()
+    return [(query.id, query.name) for query in stopped]
+
+
+class CountReporter(StreamingQueryListener):
+    """Reports the archive's live row count whenever a trigger of the count
+    query ends, and when that query is gone."""
+
+    def __init__(self, spark: SparkSession, name: str, report: Callable[[str], None] = print):
+        self.spark, self.name, self.report = spark, name, report
+        self.run: str | None = None
+
+    def onQueryStarted(self, event) -> None:
+        if event.name == self.name:
+            self.run = str(event.runId)
+
+    def onQueryProgress(self, event) -> None:
+        if event.progress.name == self.name:
+            self.report(f"archived rows: {live_count(self.spark, self.name).first()['qty']}")
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        if str(event.runId) == self.run:
+            self.report(f"query {self.name} is not running")
 
 
-def run_until_interrupted(spark: SparkSession, count_name: str, every_seconds: float = 5.0, report=print) -> list:
-    """Report the live count until interrupted, then stop the count query
-    before ingestion and list what was stopped."""
+def run_until_interrupted(spark: SparkSession, names: list[str], report: Callable[[str], None] = print) -> list[tuple[str, str]]:
+    """Report the count kept by the first of the named queries until one of
+    the session's queries ends or the program is interrupted; then stop the
+    named ones in order and say so."""
+    reporter = CountReporter(spark, names[0], report)
+    spark.streams.addListener(reporter)
     try:
-        while spark.streams.active:
-            report_count(spark, count_name, rounds=1, every_seconds=every_seconds, report=report)
+        spark.streams.awaitAnyTermination()
     except KeyboardInterrupt:
         pass
     finally:
-        stopped = stop_all(spark, [count_name])
-        for qid, name in stopped:
-            report(f"stopped {name} ({qid})")
+        stopped = stop_queries(spark, names)
+        spark.streams.removeListener(reporter)
+        for query_id, name in stopped:
+            report(f"stopped {name} ({query_id})")
     return stopped

@@ -1,80 +1,85 @@
-"""Continuous de-duplication of the change topic by meta.id.
+"""De-duplication of the change topic by meta.id, however late a copy comes.
 
-Per meta.id, a flag is kept in streaming state until 24 hours of arrival
-time after the first delivery; later copies within that time are dropped.
-Keys are spread over the cluster by meta.id, so state grows with the number
-of distinct events in the window, not with any one site or user.
+The ids that have been passed on are kept in a table of hash buckets. A
+micro-batch reads only the buckets of its own ids, and adds its new ids to
+them, so neither an id nor an event is ever given up for its age.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
 from feedline.functions.payload import utf8_text, with_parsed_object
-from feedline.schemas import RAW_CHANGE
-
-OUTPUT = T.StructType(
-    [
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
-        T.StructField("meta_id", T.StringType()),
-        T.StructField("timestamp", T.TimestampType()),
-        T.StructField("value", T.BinaryType()),
-        T.StructField("key", T.BinaryType()),
-        T.StructField("topic", T.StringType()),
-    ]
-)
+from feedline.operators.changes import archive_rows, first_deliveries
+from feedline.schemas import ARCHIVE_PARTITIONS, RAW_CHANGE
+from feedline.sinks.archive import stored
+from feedline.sinks.buckets import BucketedTable
+from feedline.sinks.workspace import staged
+
+SEEN = T.StructType([T.StructField("meta_id", T.StringType())])
 FORWARDED = ["partition", "offset", "meta_id", "timestamp", "value"]
-STATE = T.StructType([T.StructField("first_ms", T.LongType())])
+_RECORD = ["key", "value", "topic", "partition", "offset", "timestamp"]
 
+Writer = Callable[[DataFrame, int], None]
 
-def _with_meta_id(records: DataFrame, keep_unusable: bool) -> DataFrame:
-    df = records.select("partition", "offset", "timestamp", "value", "key", "topic")
-    parsed = with_parsed_object(df, utf8_text(F.col("value")), RAW_CHANGE, out="_p")
-    p = F.col("_p")
-    out = parsed.select(
-        "partition", "offset", "timestamp", "value", "key", "topic",
-        p.isNotNull().alias("_valid"), p["meta"]["id"].alias("meta_id"),
-    )
-    return (out if keep_unusable else out.where("_valid")).drop("_valid")
-
-
-def _first_delivery(ttl_ms: int):
-    """The state function, built as a closure so it ships to executors by value."""
-
-    def keep_first(key, frames, state):
-        import pandas as pd
-
-        if state.hasTimedOut:
-            state.remove()
-            return
-        batch = pd.concat(list(frames), ignore_index=True)
-        if state.exists or batch.empty:
-            return
-        first = batch.sort_values(["timestamp", "partition", "offset"], kind="stable").head(1)
-        first_ms = int(pd.Timestamp(first["timestamp"].iloc[0]).value // 1_000_000)
-        state.update((first_ms,))
-        # A record may arrive behind the watermark (partitions progress at
-        # different rates); its state then lives until just past the watermark.
-        state.setTimeoutTimestamp(max(first_ms + ttl_ms, state.getCurrentWatermarkMs() + 1))
-        yield first[["partition", "offset", "meta_id", "timestamp", "value", "key", "topic"]]
-
-    return keep_first
-
-
-def dedup_changes(
-    records: DataFrame, ttl: str = "24 hours", ttl_ms: int = 24 * 3600 * 1000, keep_unusable: bool = False
-) -> DataFrame:
-    """Change records, each meta.id forwarded once within `ttl` of its first
-    delivery; records without meta.id pass through. Unusable payloads are
-    dropped, or passed through with keep_unusable (as the archive needs)."""
-    keyed = _with_meta_id(records, keep_unusable)
-    with_id = keyed.where(F.col("meta_id").isNotNull()).withWatermark("timestamp", ttl)
-    first = with_id.groupBy("meta_id").applyInPandasWithState(
-        _first_delivery(ttl_ms), OUTPUT, STATE, "append", GroupStateTimeout.EventTimeTimeout
+
+class FirstDeliveries:
+    """foreachBatch function that hands `write` each event once.
+
+    Of the records that share a meta.id the first is passed on: that of the
+    earliest micro-batch, and within it by broker time, partition and offset.
+    Records without a meta.id all pass; those that hold no JSON object pass
+    with `keep_unusable` and are dropped without it.
+
+    `write` gets the rows (topic columns and meta_id) and the micro-batch's id,
+    and must replace what it wrote under the same id. Ids are noted after it,
+    so a micro-batch that broke off is judged and written the same way again.
+    """
+
+    def __init__(self, spark: SparkSession, index_path: str, write: Writer, keep_unusable: bool = False):
+        self.seen = BucketedTable(spark, index_path, SEEN, ["meta_id"])
+        self.write, self.keep_unusable = write, keep_unusable
+
+    def __call__(self, records: DataFrame, batch_id: int) -> None:
+        parsed = with_parsed_object(records.select(*_RECORD), utf8_text(F.col("value")), RAW_CHANGE, out="_payload")
+        if not self.keep_unusable:
+            parsed = parsed.where(F.col("_payload").isNotNull())
+        keyed = staged(parsed.select(*_RECORD, F.col("_payload.meta.id").alias("meta_id")), "keyed-records")
+        known = keyed.where(F.col("meta_id").isNotNull())
+        new = first_deliveries(known, "meta_id").join(self.seen.beside(known, before=batch_id), "meta_id", "left_anti")
+        passed = staged(new.unionByName(keyed.where(F.col("meta_id").isNull())), "first-deliveries")
+        self.write(passed, batch_id)
+        self.seen.append(passed.where(F.col("meta_id").isNotNull()), batch_id)
+
+
+def to_folder(path: str) -> Writer:
+    """Each micro-batch in a folder of its own, `<path>/batch=<id>`."""
+    return lambda rows, batch_id: rows.select(*FORWARDED).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+
+def to_archive(path: str) -> Writer:
+    """Archive rows by day, then site, then micro-batch: a replayed one
+    replaces its own files and no others."""
+
+    def write(rows: DataFrame, batch_id: int) -> None:
+        named = stored(archive_rows(rows)).withColumn("batch", F.lit(batch_id))
+        writer = named.hint("rebalance", *ARCHIVE_PARTITIONS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*ARCHIVE_PARTITIONS, "batch").parquet(path)
+
+    return write
+
+
+def start_dedup(records: DataFrame, target: FirstDeliveries, checkpoint: str, name: str = "first_deliveries") -> StreamingQuery:
+    """Run over the change topic until the available input is done."""
+    return (
+        records.writeStream.queryName(name)
+        .foreachBatch(target)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
     )
-    without_id = keyed.where(F.col("meta_id").isNull()).select(*OUTPUT.fieldNames())
-    return first.unionByName(without_id)

@@ -1,13 +1,16 @@
-"""Per-trigger progress of streaming queries as a DataFrame."""
+"""Progress of streaming queries, kept as a table with one row per trigger."""
 
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQueryListener
 
+from feedline.sinks.workspace import children
 from feedline.streaming.archiver import INGEST_METRICS
 
 PROGRESS = T.StructType(
@@ -25,37 +28,67 @@ PROGRESS = T.StructType(
         T.StructField("duration_ms", T.LongType()),
     ]
 )
+ROWS_PER_FILE = 100
 
 
-def _get(obj, key, default=None):
+def progress_row(progress: dict) -> tuple:
+    """One trigger's report as a row of PROGRESS."""
+    observed = (progress.get("observedMetrics") or {}).get(INGEST_METRICS) or {}
+    rejected = observed.get("rows_rejected")
+    read = observed.get("rows_read", progress.get("numInputRows"))
+    written = (progress.get("sink") or {}).get("numOutputRows")
+    return (
+        progress["id"], progress["runId"], progress.get("name"), progress["batchId"], progress["timestamp"],
+        read, read if written in (None, -1) and observed else written, rejected,
+        float(progress.get("inputRowsPerSecond") or 0.0), float(progress.get("processedRowsPerSecond") or 0.0),
+        (progress.get("durationMs") or {}).get("triggerExecution"),
+    )
+
+
+class ProgressLog(StreamingQueryListener):
+    """Appends every trigger of the session's queries (or of those named) to a
+    table. Reports wait in memory until a file's worth has come or a query ends.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, names: tuple[str, ...] = ()):
+        self.spark, self.path, self.names = spark, path, names
+        self.waiting: list[tuple] = []
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        progress = json.loads(event.progress.json)
+        if not self.names or progress.get("name") in self.names:
+            self.waiting.append(progress_row(progress))
+        if len(self.waiting) >= ROWS_PER_FILE:
+            self.write()
+
+    def onQueryTerminated(self, event) -> None:
+        self.write()
+
+    def write(self) -> None:
+        rows, self.waiting = self.waiting, []
+        if rows:
+            self.spark.createDataFrame(rows, PROGRESS).coalesce(1).write.mode("append").parquet(self.path)
+
+    def table(self) -> DataFrame:
+        if not children(self.spark, self.path):
+            return self.spark.createDataFrame([], PROGRESS)
+        return self.spark.read.schema(PROGRESS).parquet(self.path)
+
+
+@contextmanager
+def recorded_progress(spark: SparkSession, path: str, names: tuple[str, ...] = ()) -> Iterator[ProgressLog]:
+    """A log of all triggers that end within the block."""
+    log = ProgressLog(spark, path, names)
+    spark.streams.addListener(log)
     try:
-        return obj[key]
-    except (KeyError, TypeError, IndexError):
-        return default
-
-
-def progress_rows(queries: list[StreamingQuery]) -> list[tuple]:
-    rows = []
-    for q in queries:
-        for p in q.recentProgress:
-            d = p if isinstance(p, dict) else json.loads(p.json)
-            observed = _get(_get(d, "observedMetrics", {}), INGEST_METRICS, {}) or {}
-            sink = _get(d, "sink", {}) or {}
-            rows.append(
-                (
-                    str(_get(d, "id")), str(_get(d, "runId")), _get(d, "name"), _get(d, "batchId"),
-                    _get(d, "timestamp"), _get(observed, "rows_read", _get(d, "numInputRows")),
-                    _get(sink, "numOutputRows"), _get(observed, "rows_rejected"),
-                    float(_get(d, "inputRowsPerSecond", 0.0) or 0.0),
-                    float(_get(d, "processedRowsPerSecond", 0.0) or 0.0),
-                    _get(_get(d, "durationMs", {}), "triggerExecution"),
-                )
-            )
-    return rows
-
-
-def progress_table(spark: SparkSession, queries: list[StreamingQuery]) -> DataFrame:
-    """One row per reported trigger: ids, name, rows read, archived and
-    rejected, rates and duration. Progress reports are small metadata kept
-    by the driver."""
-    return spark.createDataFrame(progress_rows(queries), PROGRESS)
+        yield log
+    finally:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        spark.streams.removeListener(log)
+        log.write()

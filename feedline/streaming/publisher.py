@@ -19,7 +19,9 @@ from pyspark.sql.streaming import StreamingQuery
 from feedline.plans.captures import batch_messages, kept_pages, number_in_arrival_order, payload_rejects
 from feedline.schemas import COMPACT, COMPACT_COLUMNS, NEW_PAGE_TOPIC
 from feedline.sinks.topics import write_kafka
+from feedline.sinks.workspace import children
 
+_FLUSHED = "flushed"  # kept beside a state whose pending pages have been published
 _PENDING = T.StructType([T.StructField("n", T.LongType())] + list(COMPACT.fields))
 
 
@@ -44,21 +46,17 @@ class PagePublisher:
         self.topic = topic
 
     def _state(self, batch_id: int) -> tuple[DataFrame, int]:
+        """Pages that wait for their batch to fill, and how many places are taken."""
         if batch_id < 0:
             return self.spark.createDataFrame([], _PENDING), 0
         base = f"{self.root}/state/batch={batch_id}"
+        if _FLUSHED in children(self.spark, base):
+            return self.spark.createDataFrame([], _PENDING), self.spark.read.parquet(f"{base}/{_FLUSHED}").first()["total"]
         total = self.spark.read.parquet(f"{base}/count").first()["total"]
         return self.spark.read.schema(_PENDING).parquet(f"{base}/pending"), total
 
     def _last_batch(self) -> int:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/state")
-        fs = path.getFileSystem(conf)
-        if not fs.exists(path):
-            return -1
-        ids = [int(s.getPath().getName().split("=")[1]) for s in fs.listStatus(path) if s.getPath().getName().startswith("batch=")]
-        return max(ids, default=-1)
+        return max((int(n.split("=")[1]) for n in children(self.spark, f"{self.root}/state")), default=-1)
 
     def _emit(self, rows: DataFrame, batch_id: int) -> None:
         out = rows.select(
@@ -94,12 +92,15 @@ class PagePublisher:
         fresh.unpersist()
 
     def flush(self) -> None:
-        """End of input: publish the pending partial batch, once."""
+        """End of input: publish the pending partial batch. If input resumes,
+        its pages begin the batch after that one."""
         last = self._last_batch()
-        if last < 0:
+        pending, total = self._state(last)
+        if pending.isEmpty():
             return
-        pending, _ = self._state(last)
         self._emit(pending, f"{last}-final")
+        taken = -(-total // self.size) * self.size
+        self.spark.createDataFrame([(taken,)], "total long").write.mode("overwrite").parquet(f"{self.root}/state/batch={last}/{_FLUSHED}")
 
     def published(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/pages/*")

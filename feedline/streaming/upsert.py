@@ -1,10 +1,8 @@
 """Keyed tables kept current by a stream: each micro-batch is reduced to
-per-key partial rows and merged into the previous version of the table.
+per-key partial rows and merged into the rows of the same buckets.
 
-Version `v=<batch id>` is computed from version `v=<batch id - 1>` and the
-micro-batch only, so a replayed micro-batch rewrites the same version and
-re-applying a batch leaves the table unchanged. Readers take the newest
-committed version.
+Version `v=<batch id>` of a table is computed from the version before it and
+the micro-batch only, so a replayed micro-batch leaves the table unchanged.
 """
 
 from __future__ import annotations
@@ -18,48 +16,27 @@ from pyspark.sql import types as T
 from feedline.functions.times import utc_trunc
 from feedline.functions.users import is_anonymous
 from feedline.operators.changes import valid_changes
+from feedline.sinks.buckets import BucketedTable
 
 
-class VersionedTable:
-    """foreachBatch target: partial(batch) merged into the previous version."""
+class UpsertedTable(BucketedTable):
+    """foreachBatch target: partial(batch) merged into the table."""
 
     def __init__(
         self,
         spark: SparkSession,
         root: str,
         schema: T.StructType,
+        keys: list[str],
         partial: Callable[[DataFrame], DataFrame],
         merge: Callable[[DataFrame], DataFrame],
     ):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
+        super().__init__(spark, root, schema, keys)
         self.partial = partial
         self.merge = merge
 
-    def _versions(self) -> list[int]:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(path):
-            return []
-        names = [s.getPath().getName() for s in fs.listStatus(path)]
-        return sorted(int(n[2:]) for n in names if n.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.root}/{n}/_SUCCESS")))
-
-    def _version(self, batch_id: int) -> DataFrame:
-        done = [v for v in self._versions() if v <= batch_id]
-        if not done:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={done[-1]}")
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        previous = self._version(batch_id - 1)
-        merged = self.merge(previous.unionByName(self.partial(batch)))
-        merged.write.mode("overwrite").parquet(f"{self.root}/v={batch_id}")
-
-    def current(self) -> DataFrame:
-        versions = self._versions()
-        return self._version(versions[-1]) if versions else self.spark.createDataFrame([], self.schema)
+        self.replace(self.partial(batch), lambda old, new: self.merge(old.unionByName(new)), batch_id)
 
 
 # Page current state ---------------------------------------------------------
@@ -115,9 +92,9 @@ def merge_page_state(rows: DataFrame) -> DataFrame:
     )
 
 
-def page_state_table(spark: SparkSession, root: str) -> VersionedTable:
+def page_state_table(spark: SparkSession, root: str) -> UpsertedTable:
     """Current state per page, fed by de-duplicated change records."""
-    return VersionedTable(spark, root, PAGE_STATE, lambda b: _page_rows(valid_changes(b)), merge_page_state)
+    return UpsertedTable(spark, root, PAGE_STATE, ["domain", "title"], lambda b: _page_rows(valid_changes(b)), merge_page_state)
 
 
 # First sightings ------------------------------------------------------------
@@ -161,8 +138,8 @@ def merge_first_seen(rows: DataFrame) -> DataFrame:
     return rows.groupBy("user").agg(first.alias("_f")).select("user", "_f.*")
 
 
-def first_seen_table(spark: SparkSession, root: str) -> VersionedTable:
-    return VersionedTable(spark, root, FIRST_SEEN, lambda b: _first_rows(valid_changes(b)), merge_first_seen)
+def first_seen_table(spark: SparkSession, root: str) -> UpsertedTable:
+    return UpsertedTable(spark, root, FIRST_SEEN, ["user"], lambda b: _first_rows(valid_changes(b)), merge_first_seen)
 
 
 # Per-minute site counts -----------------------------------------------------
@@ -195,6 +172,6 @@ def merge_minute_counts(rows: DataFrame) -> DataFrame:
     )
 
 
-def minute_counts_table(spark: SparkSession, root: str) -> VersionedTable:
+def minute_counts_table(spark: SparkSession, root: str) -> UpsertedTable:
     """Per-minute site counts that stay open for late events of any age."""
-    return VersionedTable(spark, root, MINUTE_COUNTS, lambda b: _minute_rows(valid_changes(b)), merge_minute_counts)
+    return UpsertedTable(spark, root, MINUTE_COUNTS, ["domain", "window_start"], lambda b: _minute_rows(valid_changes(b)), merge_minute_counts)

@@ -4,7 +4,7 @@ import pytest
 
 from feedline import jobs
 from feedline.operators.changes import archive_rows
-from feedline.sinks.archive import archive_slice, read_archive, write_archive
+from feedline.sinks.archive import archive_slice, write_archive
 from feedline.sinks.workspace import scratch
 from feedline.sources.tables import read_table
 
@@ -16,7 +16,7 @@ def plan(df) -> str:
 def test_archive_slice_prunes_partitions(spark, small):
     path = scratch(spark, "plan-archive")
     write_archive(archive_rows(read_table(spark, small, "change_records")), path)
-    sliced = archive_slice(read_archive(spark, path), "2026-03-03", "2026-03-04", ["en.wiki.example"])
+    sliced = archive_slice(spark, path, "2026-03-03", "2026-03-04", ["en.wiki.example"])
     text = plan(sliced)
     assert "PartitionFilters: [isnotnull(change_timestamp_date" in text
     assert "server_name" in text.split("PartitionFilters:")[1].split("]")[0]
