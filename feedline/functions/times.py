@@ -53,6 +53,12 @@ def sql_datetime(text: Column) -> Column:
     return F.when(text.rlike(_SQL_DATETIME), text.try_cast("timestamp_ntz"))
 
 
+def utc_wall_clock(ts: Column) -> Column:
+    """An instant as the zone-less date-time that clocks in UTC show."""
+    seconds = (F.unix_micros(ts).cast("decimal(18,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+
+
 def seconds_between(later: Column, earlier: Column) -> Column:
     """Seconds from `earlier` to `later` as a decimal fraction."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)

@@ -23,7 +23,7 @@ from feedline.plans import (
     topics,
 )
 from feedline.sinks import archive
-from feedline.sinks.workspace import scratch
+from feedline.sinks.workspace import scratch, staged
 from feedline.sources.tables import read_table
 
 
@@ -272,8 +272,17 @@ def topic_inspect(spark, folder):
     return topics.topic_inspect(_changes(spark, folder))
 
 
+def _offsets_log(spark, folder) -> str:
+    """A copy of the consumer groups' commits that jobs can add to."""
+    path = scratch(spark, "offsets")
+    _offsets(spark, folder).write.parquet(path)
+    return path
+
+
 def topic_resume(spark, folder, group: str = "archiver"):
-    return topics.topic_resume(_changes(spark, folder), _offsets(spark, folder), group)
+    """The records of the change topic that the group hasn't read, committed as read."""
+    read = topics.consume(_changes(spark, folder), _offsets_log(spark, folder), group, lambda new: new)
+    return read.select("partition", "offset", "value")
 
 
 def consumer_lag(spark, folder):
@@ -293,8 +302,34 @@ def page_table_load(spark, folder):
     return page_table.loaded_pages(_batches(spark, folder))
 
 
+def _page_store(spark, folder, distinct: bool = False):
+    """The landed page table as a table that jobs can change."""
+    store = page_table.page_store(spark, scratch(spark, "page-table"))
+    rows = _rows(spark, folder)
+    store.append(rows.distinct() if distinct else rows)
+    return store
+
+
 def page_table_load_idempotent(spark, folder):
-    return page_table.page_table_additions(_batches(spark, folder), _rows(spark, folder))
+    """Load the new-page topic into the page table; returns the rows added."""
+    return page_table.load_pages(_page_store(spark, folder), _batches(spark, folder), scratch(spark, "page-rejects"))
+
+
+def page_table_sync(spark, folder, group: str = "sql-loader"):
+    """Load the messages that the group hasn't read, then commit its offsets;
+    returns the whole page table."""
+    store, rejects = _page_store(spark, folder, distinct=True), scratch(spark, "page-rejects")
+    topics.consume(_batches(spark, folder), _offsets_log(spark, folder), group, lambda new: page_table.load_pages(store, new, rejects))
+    return store.current()
+
+
+def page_table_deletions(spark, folder):
+    """When the page of each row was deleted; deleted pages leave the table."""
+    store, records = _page_store(spark, folder), _changes(spark, folder)
+    rows = staged(page_table.page_deletions(store.current(), records), "page-deletions")
+    gone = rows.where("deleted_at IS NOT NULL")
+    store.replace(gone, lambda old, _: page_table.page_deletions(old, records).where("deleted_at IS NULL").drop("deleted_at"))
+    return rows
 
 
 def page_message_rejects(spark, folder):
@@ -310,7 +345,10 @@ def page_table_reconcile(spark, folder):
 
 
 def page_table_dedup(spark, folder):
-    return page_table.page_table_dedup(_rows(spark, folder))
+    """Leave one row of each (domain, id) in the page table; returns the table."""
+    store = _page_store(spark, folder)
+    store.replace(store.current(), lambda old, _: page_table.page_table_dedup(old))
+    return store.current()
 
 
 def page_rows_enrich(spark, folder):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from feedline.functions.payload import utf8_text, with_parsed_object
 from feedline.operators.changes import first_deliveries
-from feedline.operators.new_pages import ACCEPTED, FILTERED, compact_pages, with_outcome
+from feedline.operators.new_pages import compact_pages
 from feedline.operators.sequence import batch_columns, running_position
 from feedline.schemas import COMPACT_COLUMNS, RAW_CHANGE
 
@@ -28,14 +28,6 @@ def new_pages_from_topic(records: DataFrame, namespaces: DataFrame) -> DataFrame
     return pages.select("partition", "offset", *COMPACT_COLUMNS)
 
 
-def new_page_topic_rejects(records: DataFrame) -> DataFrame:
-    """Quarantine: page creations on the change topic that cannot be published."""
-    judged = with_outcome(_topic_payloads(records))
-    return judged.where(~F.col("outcome").isin(ACCEPTED, FILTERED, "unparsable")).select(
-        "partition", "offset", F.col("outcome").alias("reason")
-    )
-
-
 def new_pages_by_site_day(records: DataFrame, namespaces: DataFrame) -> DataFrame:
     """Pages created per site, UTC day and user type; each (domain, id) once."""
     pages = compact_pages(_topic_payloads(records), namespaces)
@@ -56,4 +48,3 @@ def topic_new_page_batches(records: DataFrame, namespaces: DataFrame, size: int
         pages, ["offset"], F.floor(F.col("offset") / OFFSETS_PER_BUCKET), group=["partition"]
     )
     return numbered.select("partition", *batch_columns(F.col("n"), size), *COMPACT_COLUMNS)
-

@@ -4,17 +4,19 @@ validate elements, load, merge idempotently, rebatch, reconcile and dedup.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from feedline.functions.payload import array_objects, json_value, utf8_text, with_parsed_object
-from feedline.functions.times import sql_datetime
-from feedline.operators.changes import first_deliveries, valid_changes
+from feedline.functions.times import sql_datetime, utc_wall_clock
+from feedline.operators.changes import distinct_changes, first_deliveries, valid_changes
 from feedline.operators.sequence import running_position
-from feedline.schemas import COMPACT, COMPACT_COLUMNS
+from feedline.schemas import COMPACT, COMPACT_COLUMNS, PAGE_ROW
+from feedline.sinks.buckets import BucketedTable
+from feedline.sinks.workspace import staged
 
 OFFSETS_PER_BUCKET = 1 << 16
+KEY = ["domain", "id"]
 
 
 def _messages(page_batches: DataFrame) -> DataFrame:
@@ -70,25 +72,47 @@ def _page_row(e: Column) -> list[Column]:
     ]
 
 
-def loaded_pages(page_batches: DataFrame) -> DataFrame:
+def accepted(elements: DataFrame) -> DataFrame:
     """Elements that load: source position and the 8 page-table columns."""
-    el = message_elements(page_batches).where(F.col("reason").isNull())
-    return el.select("source_partition", "source_offset", "pos", *_page_row(F.col("element")))
+    good = elements.where(F.col("reason").isNull())
+    return good.select("source_partition", "source_offset", "pos", *_page_row(F.col("element")))
+
+
+def rejected(elements: DataFrame) -> DataFrame:
+    return elements.where(F.col("reason").isNotNull()).select("source_partition", "source_offset", "pos", "reason")
+
+
+def loaded_pages(page_batches: DataFrame) -> DataFrame:
+    """Rows that the loader takes from batch messages, with their source position."""
+    return accepted(message_elements(page_batches))
 
 
 def page_message_rejects(page_batches: DataFrame) -> DataFrame:
     """Quarantine of messages and elements the loader cannot insert."""
-    el = message_elements(page_batches).where(F.col("reason").isNotNull())
-    return el.select("source_partition", "source_offset", "pos", "reason")
+    return rejected(message_elements(page_batches))
+
 
+def page_store(spark: SparkSession, root: str) -> BucketedTable:
+    """The page table, in buckets of (domain, id)."""
+    return BucketedTable(spark, root, PAGE_ROW, KEY)
 
-def page_table_additions(page_batches: DataFrame, page_rows: DataFrame) -> DataFrame:
-    """Loaded rows whose (domain, id) is new to the table: first loaded
-    element per key, minus keys already present."""
-    loaded = loaded_pages(page_batches)
-    first = first_deliveries(loaded, ["domain", "id"], ["source_partition", "source_offset", "pos"])
-    existing = page_rows.select("domain", "id").where(F.col("domain").isNotNull() & F.col("id").isNotNull())
-    return first.join(existing, ["domain", "id"], "left_anti").select(*COMPACT_COLUMNS)
+
+def load_pages(table: BucketedTable, messages: DataFrame, rejects_path: str, version: int | None = None) -> DataFrame:
+    """Add the pages of batch messages to the page table; returns the rows added.
+
+    A page is added if its (domain, id) is neither in the table nor in an
+    earlier element of these messages. Existing rows stay as they are, so
+    messages that come again add nothing. What can't be loaded goes to
+    `rejects_path` with a reason, in a folder of its own for each run.
+    """
+    elements = staged(message_elements(messages), "page-elements")
+    run = "run" if version is None else f"batch={version}"
+    rejected(elements).write.mode("append" if version is None else "overwrite").parquet(f"{rejects_path}/{run}")
+    first = first_deliveries(accepted(elements), KEY, ["source_partition", "source_offset", "pos"])
+    known = table.beside(first, before=version).select(KEY)
+    added = staged(first.join(known, KEY, "left_anti").select(COMPACT_COLUMNS), "page-additions")
+    table.append(added, version)
+    return added
 
 
 def page_rebatch(page_batches: DataFrame, size: int = 10) -> DataFrame:
@@ -129,6 +153,23 @@ def page_table_dedup(page_rows: DataFrame) -> DataFrame:
     return keyed.dropDuplicates(["domain", "id"]).unionByName(loose)
 
 
+def page_deletions(page_rows: DataFrame, records: DataFrame) -> DataFrame:
+    """The page table with deleted_at: when the page was deleted after the row's
+    own time, or null if it still exists. A restored page exists again; the
+    deletion of single revisions or log entries doesn't count."""
+    log = distinct_changes(records).where(
+        (F.col("type") == "log") & (F.col("log_type") == "delete") & F.col("domain").isNotNull() & F.col("title").isNotNull()
+        & F.col("change_timestamp").isNotNull() & ~F.coalesce(F.col("log_action").isin("revision", "event"), F.lit(False))
+    )
+    deleted = F.when(F.coalesce(F.col("log_action") != "restore", F.lit(True)), F.col("change_timestamp"))
+    # If any event is later than a row, the page's last event is, and decides.
+    last = F.max(F.struct("change_timestamp", "timestamp", "partition", "offset", deleted.alias("deleted_at")))
+    pages = log.groupBy("domain", "title").agg(last.alias("_last"))
+    later = utc_wall_clock(F.col("_last.change_timestamp")) > F.col("timestamp")
+    joined = page_rows.join(pages, ["domain", "title"], "left")
+    return joined.select(*page_rows.columns, F.when(later, F.col("_last.deleted_at")).alias("deleted_at"))
+
+
 def page_rows_enrich(page_rows: DataFrame, records: DataFrame) -> DataFrame:
     """The page table with each page's creation details from the change topic."""
     created = valid_changes(records).where(

@@ -9,6 +9,8 @@ are broadcast after a size check.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from feedline.functions.payload import utf8_text
 from feedline.functions.times import seconds_between, utc_date
 from feedline.operators.ordered import last_value_before
 from feedline.schemas import CHANGE_TOPIC, NEW_PAGE_TOPIC
+from feedline.sinks.workspace import staged
 
 PREFIX = "Received message: "
 OFFSETS_PER_BUCKET = 1 << 16
@@ -33,25 +36,32 @@ def latest_commits(offsets: DataFrame) -> DataFrame:
     return offsets.groupBy("group_id", "topic", "partition").agg(latest.alias("committed_offset"))
 
 
-def resume_positions(offsets: DataFrame, group: str, topic: str = CHANGE_TOPIC) -> DataFrame:
-    commits = latest_commits(offsets.where((F.col("group_id") == group) & (F.col("topic") == topic)))
-    return commits.select("partition", F.col("committed_offset").alias("start"))
+def unread(records: DataFrame, offsets: DataFrame, group: str) -> DataFrame:
+    """Records of any topic from the group's last commit on (0 without one)."""
+    starts = latest_commits(offsets.where(F.col("group_id") == group)).select("topic", "partition", "committed_offset")
+    joined = records.join(starts, ["topic", "partition"], "left")
+    return joined.where(F.col("offset") >= F.coalesce("committed_offset", F.lit(0))).select(records.columns)
 
 
-def topic_resume(records: DataFrame, offsets: DataFrame, group: str = "archiver", topic: str = CHANGE_TOPIC) -> DataFrame:
-    """Records a consumer group has not processed yet: offset >= its last
-    commit per partition (0 without a commit)."""
-    starts = resume_positions(offsets, group, topic)
-    joined = records.join(starts, "partition", "left")
-    return joined.where(F.col("offset") >= F.coalesce("start", F.lit(0))).select("partition", "offset", "value")
+def next_commits(processed: DataFrame, group: str) -> DataFrame:
+    """Commit rows for a group after processing: the next offset to read in
+    each topic partition."""
+    ends = processed.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset"))
+    return ends.select(F.lit(group).alias("group_id"), "topic", "partition", "committed_offset", F.current_timestamp().alias("committed_at"))
 
 
-def next_commits(processed: DataFrame, group: str, topic: str, committed_at) -> DataFrame:
-    """Commit rows for a group after processing: next offset per partition."""
-    return processed.groupBy("partition").agg((F.max("offset") + 1).alias("committed_offset")).select(
-        F.lit(group).alias("group_id"), F.lit(topic).alias("topic"), "partition", "committed_offset",
-        F.lit(committed_at).cast("timestamp").alias("committed_at"),
-    )
+def consume(records: DataFrame, offsets_path: str, group: str, process: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Hand the group's unread records to `process`, then commit their offsets.
+
+    The records are fixed before they are processed, so what arrives meanwhile
+    isn't committed unread. If `process` fails nothing is committed, and the
+    next run gets the same records again. Returns what `process` returns.
+    """
+    spark = records.sparkSession
+    new = staged(unread(records, spark.read.parquet(offsets_path), group), "unread")
+    result = process(new)
+    next_commits(new, group).write.mode("append").parquet(offsets_path)
+    return result
 
 
 def topic_tail_latest(records: DataFrame, start_time) -> DataFrame:

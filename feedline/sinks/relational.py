@@ -6,18 +6,9 @@ from pyspark.sql import DataFrame
 
 
 def append_jdbc(rows: DataFrame, url: str, table: str, properties: dict | None = None, batch_size: int = 10) -> None:
-    """Append rows to a relational table; each executor commits every
-    `batch_size` rows through the JDBC batch insert."""
+    """Append rows to a relational table. Statements go out `batch_size` rows
+    at a time; Spark commits once for each partition."""
     props = dict(properties or {})
     rows.write.option("batchsize", batch_size).option("isolationLevel", "READ_COMMITTED").jdbc(
         url, table, mode="append", properties=props
     )
-
-
-def jdbc_batch_writer(url: str, table: str, properties: dict | None = None, batch_size: int = 10):
-    """A foreachBatch function appending each micro-batch to the table."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        append_jdbc(batch, url, table, properties, batch_size)
-
-    return write

@@ -37,16 +37,3 @@ def topic_stream(
     if max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_per_trigger)
     return reader.parquet(landing_dir)
-
-
-def topic_batch(spark: SparkSession, topic: str, landing_dir: str | None = None, bootstrap_servers: str | None = None) -> DataFrame:
-    """A whole topic from its earliest offset, as a batch (replay)."""
-    if bootstrap_servers:
-        return (
-            spark.read.format("kafka")
-            .option("kafka.bootstrap.servers", bootstrap_servers)
-            .option("subscribe", topic)
-            .option("startingOffsets", "earliest")
-            .load()
-        )
-    return spark.read.schema(ENVELOPE).parquet(landing_dir)

@@ -1,35 +1,35 @@
-"""The relational loader as a stream: new-page topic messages are unpacked,
-validated and appended to the page table in commits of ten, with rejects
-quarantined and offsets kept in the checkpoint."""
+"""The page loader as a stream: messages of the new-page topic are unpacked,
+validated and merged into the page table, with rejects quarantined."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from feedline.plans.page_table import loaded_pages, page_message_rejects
-from feedline.schemas import COMPACT_COLUMNS
+from feedline.plans.page_table import load_pages
+from feedline.sinks.buckets import BucketedTable
 from feedline.sinks.relational import append_jdbc
 
 
-def page_loader(url: str, table: str, rejects_path: str, properties: dict | None = None, batch_size: int = 10):
-    """foreachBatch function: append loaded rows, quarantine the rest."""
-
-    def load(messages: DataFrame, batch_id: int) -> None:
-        page_message_rejects(messages).write.mode("overwrite").parquet(f"{rejects_path}/batch={batch_id}")
-        append_jdbc(loaded_pages(messages).select(*COMPACT_COLUMNS), url, table, properties, batch_size)
+def start_page_loader(
+    messages: DataFrame, table: BucketedTable, rejects_path: str, checkpoint: str, name: str = "page_loader",
+    jdbc: dict | None = None,
+) -> StreamingQuery:
+    """Run the loader over a new-page topic stream until the available input is done.
 
-    return load
+    A micro-batch that is run again adds nothing to the table. `jdbc` (url,
+    table, properties) also appends the added rows to a relational table, at
+    least once.
+    """
 
+    def load(batch: DataFrame, batch_id: int) -> None:
+        added = load_pages(table, batch, rejects_path, batch_id)
+        if jdbc:
+            append_jdbc(added, **jdbc)
 
-def start_page_loader(
-    messages: DataFrame, url: str, table: str, rejects_path: str, checkpoint: str, properties: dict | None = None,
-    name: str = "page_loader",
-) -> StreamingQuery:
-    """Run the loader over a new-page topic stream until the available input is done."""
     return (
         messages.writeStream.queryName(name)
-        .foreachBatch(page_loader(url, table, rejects_path, properties))
+        .foreachBatch(load)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
