@@ -94,8 +94,10 @@ def run_until_interrupted(spark: SparkSession, names: list[str], report: Callabl
     named ones in order and say so."""
     reporter = CountReporter(spark, names[0], report)
     spark.streams.addListener(reporter)
+    spark.streams.resetTerminated()  # those that ended earlier don't count
     try:
-        spark.streams.awaitAnyTermination()
+        if set(names) <= {q.name for q in spark.streams.active}:
+            spark.streams.awaitAnyTermination()
     except KeyboardInterrupt:
         pass
     finally:

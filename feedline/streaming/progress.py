@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Condition
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -53,9 +54,12 @@ class ProgressLog(StreamingQueryListener):
     def __init__(self, spark: SparkSession, path: str, names: tuple[str, ...] = ()):
         self.spark, self.path, self.names = spark, path, names
         self.waiting: list[tuple] = []
+        self.running: set[str] = set()
+        self.ended = Condition()
 
     def onQueryStarted(self, event) -> None:
-        pass
+        if not self.names or event.name in self.names:
+            self.running.add(str(event.runId))
 
     def onQueryIdle(self, event) -> None:
         pass
@@ -69,6 +73,15 @@ class ProgressLog(StreamingQueryListener):
 
     def onQueryTerminated(self, event) -> None:
         self.write()
+        with self.ended:
+            self.running.discard(str(event.runId))
+            self.ended.notify_all()
+
+    def wait_for_reports(self, seconds: float = 60) -> None:
+        """Return once the last reports of all queries that have stopped are in."""
+        stopped = self.running - {str(q.runId) for q in self.spark.streams.active}
+        with self.ended:
+            self.ended.wait_for(lambda: not stopped & self.running, seconds)
 
     def write(self) -> None:
         rows, self.waiting = self.waiting, []
@@ -89,6 +102,6 @@ def recorded_progress(spark: SparkSession, path: str, names: tuple[str, ...] = (
     try:
         yield log
     finally:
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        log.wait_for_reports()
         spark.streams.removeListener(log)
         log.write()
