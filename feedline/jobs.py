@@ -218,6 +218,18 @@ def user_sessions(spark, folder):
     return timelines.user_sessions(_changes(spark, folder))
 
 
+def simultaneous_editing(spark, folder):
+    return timelines.simultaneous_editing(_changes(spark, folder))
+
+
+def site_active_editors(spark, folder, days: int = 7):
+    return timelines.site_active_editors(_changes(spark, folder), days)
+
+
+def newcomer_retention(spark, folder):
+    return timelines.newcomer_retention(_changes(spark, folder))
+
+
 def user_activity_streaks(spark, folder):
     return timelines.user_activity_streaks(_changes(spark, folder))
 
@@ -293,6 +305,10 @@ def topic_offset_audit(spark, folder):
     return topics.topic_offset_audit(_changes(spark, folder), _batches(spark, folder))
 
 
+def upstream_feed_gaps(spark, folder):
+    return topics.upstream_feed_gaps(_changes(spark, folder))
+
+
 def commit_latency(spark, folder):
     return topics.commit_latency(_changes(spark, folder), _batches(spark, folder), _offsets(spark, folder))
 

@@ -8,11 +8,13 @@ splits hot keys by time or revision buckets.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedline.functions.times import utc_date, utc_trunc
+from feedline.functions.users import is_anonymous
 from feedline.operators.changes import distinct_changes, timed_changes
+from feedline.operators.intervals import overlapping_pairs
 from feedline.operators.ordered import last_value_before, sessionize
 from feedline.operators.sequence import running_position
 from feedline.sinks.workspace import staged
@@ -42,6 +44,63 @@ def user_sessions(records: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
     )
 
 
+def simultaneous_editing(records: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Sessions of users on one page that overlap a session of somebody else.
+
+    A session is a user's run of changes to the page without a gap over
+    gap_seconds. Two overlap if each starts at most that long after the
+    other's last change. Counts the other users and all their changes in the
+    sessions that overlap this one.
+    """
+    df = timed_changes(records).where(
+        F.col("type").isin("edit", "new") & F.col("domain").isNotNull() & F.col("title").isNotNull() & F.col("user").isNotNull()
+    )
+    df = staged(df.select(F.struct("domain", "title", "user").alias("editor"), "event_time"), "page-sessions-input")
+    sessions = sessionize(df, "editor", "event_time", gap_seconds).groupBy("editor", "session_start").agg(
+        F.max("event_time").alias("session_end"), F.count(F.lit(1)).alias("changes")
+    )
+    open_for = F.timestamp_micros(F.unix_micros("session_end") + F.lit(gap_seconds * 1_000_000))
+    sessions = staged(sessions.select("editor.*", "session_start", "session_end", "changes", open_for.alias("open_until")), "page-sessions")
+    pairs = overlapping_pairs(sessions, ["domain", "title"], "session_start", "open_until", F.col("a.user") != F.col("b.user"))
+    own = [F.col(f"a.{c}").alias(c) for c in ["domain", "title", "user", "session_start", "session_end", "changes"]]
+    return pairs.groupBy(*own).agg(F.count_distinct("b.user").alias("other_editors"), F.sum("b.changes").alias("other_changes"))
+
+
+def site_active_editors(records: DataFrame, days: int = 7) -> DataFrame:
+    """Distinct editors of each site in the `days` days up to each day, and how
+    many of them are addresses, and bots (by any change in these days).
+
+    An editor counts from a day of activity until its window ends or the next
+    active day takes over. These stretches don't overlap, so plain counts of
+    them are exact and no set of users is ever kept.
+    """
+    active = timed_changes(records).where(F.col("user").isNotNull() & F.col("domain").isNotNull())
+    by_day = staged(active.groupBy("domain", "user", "day").agg(F.coalesce(_bot_any(), F.lit(False)).alias("bot")), "active-days")
+
+    def counted(rows: DataFrame, **counts: Column) -> DataFrame:
+        following = F.lead("day").over(Window.partitionBy("domain", "user").orderBy("day"))
+        last = F.least(F.date_add("day", days - 1), F.date_sub(following, 1))
+        covered = rows.withColumn("last", last).select("domain", "user", F.explode(F.sequence("day", "last")).alias("day"))
+        return covered.groupBy("domain", "day").agg(*[F.count(c).alias(n) for n, c in counts.items()])
+
+    editors = counted(by_day, editors=F.lit(1), anonymous=F.when(is_anonymous(F.col("user")), 1))
+    bots = counted(by_day.where("bot"), bots=F.lit(1))
+    ends = by_day.groupBy("domain").agg(F.max("day").alias("_last"))
+    joined = editors.join(bots, ["domain", "day"], "left").join(ends, "domain").where(F.col("day") <= F.col("_last"))
+    return joined.select("domain", "day", "editors", "anonymous", F.coalesce("bots", F.lit(0)).alias("bots"))
+
+
+def newcomer_retention(records: DataFrame) -> DataFrame:
+    """Of the editors who started on a site on one day: how many were active so
+    many days later. Addresses don't count."""
+    active = timed_changes(records).where(F.col("user").isNotNull() & F.col("domain").isNotNull() & ~is_anonymous(F.col("user")))
+    days = active.select("domain", "user", "day").distinct()
+    first = F.min("day").over(Window.partitionBy("domain", "user"))
+    counts = days.withColumn("cohort_day", first).groupBy("domain", "cohort_day", F.datediff("day", "cohort_day").alias("days_since")).agg(F.count(F.lit(1)).alias("active"))
+    size = F.max(F.when(F.col("days_since") == 0, F.col("active"))).over(Window.partitionBy("domain", "cohort_day"))
+    return counts.select("domain", "cohort_day", "days_since", size.alias("cohort_size"), "active", (F.col("active") / size).alias("retention"))
+
+
 def user_activity_streaks(records: DataFrame) -> DataFrame:
     """Runs of consecutive UTC days on which a user changed something."""
     days = timed_changes(records).where(F.col("user").isNotNull()).groupBy("user", "day").agg(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from feedline.functions.payload import utf8_text
 from feedline.functions.times import seconds_between, utc_date
+from feedline.operators.changes import valid_changes
 from feedline.operators.ordered import last_value_before
 from feedline.schemas import CHANGE_TOPIC, NEW_PAGE_TOPIC
 from feedline.sinks.workspace import staged
@@ -135,6 +136,21 @@ def topic_offset_audit(change_records: DataFrame, page_batches: DataFrame) -> Da
     )
 
 
+def upstream_feed_gaps(records: DataFrame) -> DataFrame:
+    """Runs of upstream offsets that no record carries, with the event times
+    around them: what to fetch again after an outage."""
+    sent = valid_changes(records).select("meta_topic", "meta_partition", "meta_offset", "change_timestamp").dropna(subset=["meta_topic", "meta_partition", "meta_offset"])
+    group = ["meta_topic", "meta_partition"]
+    offsets = staged(sent.groupBy(*group, "meta_offset").agg(F.min("change_timestamp").alias("first"), F.max("change_timestamp").alias("last")), "upstream-offsets")
+    before = last_value_before(offsets, group, ["meta_offset"], F.floor(F.col("meta_offset") / OFFSETS_PER_BUCKET), F.struct("meta_offset", "last"), "before")
+    lost = F.col("meta_offset") - F.col("before.meta_offset") - 1
+    return before.where(lost > 0).select(
+        F.col("meta_topic").alias("upstream_topic"), F.col("meta_partition").alias("upstream_partition"),
+        (F.col("before.meta_offset") + 1).alias("first_missing"), (F.col("meta_offset") - 1).alias("last_missing"),
+        lost.alias("missing"), F.col("before.last").alias("last_before"), F.col("first").alias("first_after"),
+    )
+
+
 def commit_intervals(offsets: DataFrame) -> DataFrame:
     """The offsets each commit is the first to cover: [lo, hi), where lo is
     the greatest offset committed earlier (by time, then offset)."""

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedline import jobs
+from feedline.sources.sse import capture_frames, read_capture_lines, start_capture_import
 from feedline.plans import captures
 from feedline.schemas import FRAME
 from tests import brute
@@ -105,3 +106,26 @@ def test_first_n_is_a_prefix_of_the_batches(spark, data_root):
     first = jobs.first_n_new_pages(spark, folder, 15).drop("capture_file", "frame_no")
     batches = jobs.new_page_publish(spark, folder).where(F.col("batch_no") * 10 + F.col("pos") < 15)
     assert_same(spark_rows(first), spark_rows(batches.drop("batch_no", "pos")))
+
+
+def test_raw_files_give_the_same_frames_wherever_they_are_split(spark, tmp_path):
+    # made-up capture with CRLF ends, a pretty-printed payload, comments and repeated fields
+    text = (
+        ":ok\n\n\n\nevent: message\nid: [1,\n 2]\ndata: {\n  \"a\": 1\n:note\n}\nretry: 5\n\nevent: a\nevent: ping\n\n"
+        "stray\ndata:one\ndata:  two\nid: x\nid:y\nmore\n\n" + "data: {}\n\n" * 30 + "data: last"
+    )
+    expected = [("message", None, ""), ("message", "[1,\n 2]", '{\n  "a": 1\n}'), ("ping", None, ""), ("message", "y\nmore", "one\n two"), *[("message", None, "{}")] * 30, ("message", None, "last")]
+    (tmp_path / "in").mkdir()
+    for name, ends in (("lf.sse", "\n"), ("crlf.sse", "\r\n")):
+        (tmp_path / "in" / name).write_bytes(text.replace("\n", ends).encode())
+    (tmp_path / "in" / "empty.sse").write_bytes(b"")
+    path = str(tmp_path / "in")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64")
+    try:
+        found = capture_frames(read_capture_lines(spark, path)).collect()
+        start_capture_import(read_capture_lines(spark, path, stream=True), str(tmp_path / "out"), str(tmp_path / "ckpt")).awaitTermination()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    rows = sorted(map(tuple, found))
+    assert rows == sorted((name, i, *f) for name in ("lf.sse", "crlf.sse") for i, f in enumerate(expected))
+    assert sorted(map(tuple, spark.read.parquet(f"{tmp_path}/out/batch=*").collect())) == rows
