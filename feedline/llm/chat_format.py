@@ -35,9 +35,18 @@ def _kind(part: Column) -> Column:
     return F.when(part.kind.isin("text", "image", "audio", "document"), part.kind).when(part.text.isNotNull(), "text").otherwise("document")
 
 
-def _flat(part: Column) -> Column:
-    text = F.coalesce(escape(part.text), F.lit(""))
-    return F.when(_kind(part) == "text", text).otherwise(F.concat(F.lit("<|"), _kind(part), F.lit("|>")))
+def _flat(parts: Column) -> Column:
+    """The text of all parts with placeholders between. Neighbouring texts are
+    joined before control strings are looked for, as one may be spread over them."""
+    start = F.struct(F.lit("").alias("done"), F.lit("").alias("open"))
+
+    def add(held: Column, part: Column) -> Column:
+        is_text = _kind(part) == "text"
+        placeholder = F.concat(held["done"], escape(held["open"]), F.lit("<|"), _kind(part), F.lit("|>"))
+        longer = F.concat(held["open"], F.coalesce(part.text, F.lit("")))
+        return F.struct(F.when(is_text, held["done"]).otherwise(placeholder).alias("done"), F.when(is_text, longer).otherwise("").alias("open"))
+
+    return F.aggregate(parts, start, add, lambda held: F.concat(held["done"], escape(held["open"])))
 
 
 def _tokens(part: Column) -> Column:
@@ -66,7 +75,7 @@ def format_conversations(turns: DataFrame) -> DataFrame:
         F.filter(parts, lambda p: _kind(p) != "text"),
         lambda p: F.struct(F.col("turn").alias("turn"), _kind(p).alias("kind"), p.ref.alias("ref"), _tokens(p).alias("tokens")),
     )
-    flat = turns.select("conv_id", F.struct("turn", role.alias("role"), F.array_join(F.transform(parts, _flat), "").alias("body"), attached.alias("attached")).alias("said"))
+    flat = turns.select("conv_id", F.struct("turn", role.alias("role"), _flat(parts).alias("body"), attached.alias("attached")).alias("said"))
     ordered = flat.groupBy("conv_id").agg(F.sort_array(F.collect_list("said")).alias("said"))
 
     def segment(text: Column, loss: Column) -> Column:

@@ -199,7 +199,7 @@ def encode_documents(docs: DataFrame, pieces: Pieces) -> DataFrame:
             for value in rows["text"]:
                 t = value.as_py()
                 cut = words.findall(SPACE + t.replace(" ", SPACE)) if t else []
-                ids = np.frombuffer(b"".join([known.get(w) or ids_of(w) for w in cut]), np.int32)
+                ids = np.frombuffer(b"".join([known[w] if len(w) <= LONGEST else ids_of(w) for w in cut]), np.int32)
                 found.append(ids)
                 same.append(decode(ids, table) == t)
         sizes = np.array([len(i) for i in found], np.int64)
