@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedline.operators.changes import archive_rows
 from feedline.plans import (
+    archives,
     captures,
     graphs,
     models,
@@ -23,7 +24,7 @@ from feedline.plans import (
     topics,
 )
 from feedline.sinks import archive
-from feedline.sinks.workspace import scratch, staged
+from feedline.sinks.workspace import publish, published, scratch, staged
 from feedline.sources.tables import read_table
 
 
@@ -392,6 +393,32 @@ def archive_slice(spark, folder, from_date: str = "2026-03-03", to_date: str = "
     return archive.archive_slice(spark, written_archive(spark, folder), from_date, to_date, sites)
 
 
+def archive_backfill(spark, folder):
+    """Archive the change topic, then add the captured events it lacks; returns those."""
+    return archives.backfill_archive(spark, written_archive(spark, folder), _frames(spark, folder))
+
+
+def archive_rebuild(spark, folder):
+    """Write the archive anew without repeats and with the events that only
+    captures have, and send readers there; returns the rows that changed."""
+    root, new = scratch(spark, "archives"), scratch(spark, "archive")
+    old = written_archive(spark, folder)
+    publish(spark, root, old)
+    archive.write_archive(archives.events_once(_changes(spark, folder)), new)
+    archives.backfill_archive(spark, new, _frames(spark, folder))
+    changed = staged(archives.archive_difference(spark, old, new), "archive-difference")
+    publish(spark, root, new)
+    return changed
+
+
+def archive_lookup_layout(spark, folder, files: int = 64):
+    """The archive laid out for lookups by user, event and time; returns all its rows."""
+    root, path = scratch(spark, "archives"), scratch(spark, "archive-lookup")
+    archives.write_lookup_layout(archive.read_archive(spark, written_archive(spark, folder)), path, files)
+    publish(spark, root, path)
+    return archives.look_up(spark, published(spark, root))
+
+
 def frames_to_archive(spark, folder):
     """Relay every captured frame into a change topic, then archive it."""
     from feedline.plans.relay import relay_to_archive

@@ -77,6 +77,15 @@ def archive_rows(records: DataFrame) -> DataFrame:
     return decoded.select(*cols, *_payload_columns(p)).select(*ARCHIVE_COLUMNS)
 
 
+def with_meta_id(records: DataFrame, keep_unusable: bool = True) -> DataFrame:
+    """Topic records and their event id, null where the value is no JSON object
+    (such records go without keep_unusable) or has none."""
+    decoded = decode_payload(records.select(*ENVELOPE_COLUMNS))
+    if not keep_unusable:
+        decoded = decoded.where(F.col("payload").isNotNull())
+    return decoded.select(*ENVELOPE_COLUMNS, F.col("payload.meta.id").alias("meta_id"))
+
+
 def valid_changes(records: DataFrame) -> DataFrame:
     """Records whose payload is one JSON object, flattened.
 

@@ -47,3 +47,15 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = scratch(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def publish(spark: SparkSession, root: str, path: str) -> None:
+    """Make `path` the folder that readers of `root` are sent to, at once."""
+    version = len(children(spark, f"{root}/published"))
+    spark.createDataFrame([(path,)], "path string").coalesce(1).write.parquet(f"{root}/published/v={version}")
+
+
+def published(spark: SparkSession, root: str) -> str:
+    """The folder published last under `root`."""
+    done = [n for n in children(spark, f"{root}/published") if "_SUCCESS" in children(spark, f"{root}/published/{n}")]
+    return spark.read.parquet(f"{root}/published/{max(done, key=lambda n: int(n[2:]))}").first()["path"]

@@ -14,16 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from feedline.functions.payload import utf8_text, with_parsed_object
-from feedline.operators.changes import archive_rows, first_deliveries
-from feedline.schemas import ARCHIVE_PARTITIONS, RAW_CHANGE
+from feedline.operators.changes import archive_rows, first_deliveries, with_meta_id
+from feedline.schemas import ARCHIVE_PARTITIONS
 from feedline.sinks.archive import stored
 from feedline.sinks.buckets import BucketedTable
 from feedline.sinks.workspace import staged
 
 SEEN = T.StructType([T.StructField("meta_id", T.StringType())])
 FORWARDED = ["partition", "offset", "meta_id", "timestamp", "value"]
-_RECORD = ["key", "value", "topic", "partition", "offset", "timestamp"]
 
 Writer = Callable[[DataFrame, int], None]
 
@@ -46,10 +44,7 @@ class FirstDeliveries:
         self.write, self.keep_unusable = write, keep_unusable
 
     def __call__(self, records: DataFrame, batch_id: int) -> None:
-        parsed = with_parsed_object(records.select(*_RECORD), utf8_text(F.col("value")), RAW_CHANGE, out="_payload")
-        if not self.keep_unusable:
-            parsed = parsed.where(F.col("_payload").isNotNull())
-        keyed = staged(parsed.select(*_RECORD, F.col("_payload.meta.id").alias("meta_id")), "keyed-records")
+        keyed = staged(with_meta_id(records, self.keep_unusable), "keyed-records")
         known = keyed.where(F.col("meta_id").isNotNull())
         new = first_deliveries(known, "meta_id").join(self.seen.beside(known, before=batch_id), "meta_id", "left_anti")
         passed = staged(new.unionByName(keyed.where(F.col("meta_id").isNull())), "first-deliveries")
