@@ -177,7 +177,7 @@ def log_actions_summary(records: DataFrame) -> DataFrame:
 def comment_top_terms(records: DataFrame, top: int = 20) -> DataFrame:
     """The most frequent words of edit summaries per site."""
     df = distinct_changes(records).where(F.col("domain").isNotNull() & F.col("comment").isNotNull())
-    words = df.select("domain", F.explode(F.split(F.lower("comment"), r"[^\p{L}\p{N}]+")).alias("term"))
+    words = df.select("domain", F.explode(F.split(F.lower("comment"), r"[^\p{L}\p{Nd}]+")).alias("term"))
     counts = words.where(F.length("term") >= 2).groupBy("domain", "term").agg(F.count(F.lit(1)).alias("occurrences"))
     w = Window.partitionBy("domain").orderBy(F.col("occurrences").desc(), F.col("term").asc())
     ranked = counts.withColumn("rank", F.row_number().over(w).cast("int"))
