@@ -25,6 +25,9 @@ _FORMS = {
     "mixed_40": "left(r, 40)",
     "prefixed": "concat(element_at(array('ghp_', 'sk_live_', 'xoxb-', 'glpat-', 'npm_'), 1 + n % 5), left(r, 32))",
     "short_password": "concat(left(r, 9), '!', n % 100)",
+    "marked_password": "concat(left(r, 2 + n % 3), element_at(array('@', '(', '$', '#'), 1 + n % 4), substring(r, 9, 3 + n % 4), element_at(array(')', '!', '%', ']'), 1 + n % 4), n % 100)",
+    "key_block": "concat('-----BEGIN PRIVATE KEY-----\n', repeat(concat(left(r, 64), '\n'), 1 + n % 25), left(b, n % 60), '==\n-----END PRIVATE KEY-----')",
+    "phrase": "concat_ws(' ', element_at(array('your', 'the', 'a new', 'enter'), 1 + n % 4), element_at(array('password', 'name', 'secret word', 'main point'), 1 + n % 4), element_at(array('here', 'of this page', 'again', 'for all'), 1 + n % 4))",
     "uuid": "concat_ws('-', left(a, 8), substring(a, 9, 4), substring(a, 13, 4), substring(a, 17, 4), substring(a, 21, 12))",
     "number_16": "left(translate(concat(a, b), 'abcdef', '274916'), 16)",
     "phone": "concat('+', n % 90 + 10, '-', left(translate(a, 'abcdef', '274916'), 3), '-555-', left(translate(b, 'abcdef', '274916'), 6))",
@@ -48,6 +51,11 @@ _KINDS = [
     (True, "the password is ", "weak_password", " for"),
     (True, "my password ", "weak_password", " and"),
     (True, "pwd=", "weak_password", "\n"),
+    (True, 'password="', "marked_password", '"'),
+    (True, "pwd=", "marked_password", " and"),
+    (True, "postgres://admin:", "weak_password", "@db.example.com/main"),
+    (True, "https://someone:", "short_password", "@files.example.com/"),
+    (True, "text\n", "key_block", "\n"),
     (True, 'token = "', "hex_40", '" in the'),
     (True, "api_key: ", "hex_32", "\n"),
     (True, "secret=", "hex_64", "&next"),
@@ -74,6 +82,7 @@ _KINDS = [
     (False, "date: ", "time", "\n"),
     (False, "password=", "word", " and"),
     (False, "status: ", "word", "\n"),
+    (False, 'key: "', "phrase", '"'),
     (False, "the password is ", "plain_word", " and"),
     (False, "a secret ", "plain_word", " of"),
     (False, "the key ", "plain_word", " in"),

@@ -21,14 +21,20 @@ from feedline.llm.secret_examples import example_findings
 from feedline.sinks.workspace import staged
 
 MARK = "[SECRET]"
-#: A string with the prefix of a known kind of credential, a long string with a digit in it, any value of 8 characters
-#: and more that is assigned to a name, or one of 4 and more that follows a word for credentials.
+_NAMES = "password|passwd|passphrase|passcode|pwd|secret|token|key|login"
+#: A whole private key, the password in an address, a value in quotation marks or behind = that is assigned to a word
+#: for credentials, a string with the prefix of a known kind of credential, a long string with a digit in it, any value of
+#: 8 characters and more that is assigned to a name, or one of 4 and more that follows a word for credentials.
 CANDIDATE = (
-    r"(?<![A-Za-z0-9_+/.~-])(?:(?:AKIA|ASIA|AGPA|AIDA|AROA|ANPA|ANVA|AIPA)[A-Z2-7]{16}(?![A-Za-z0-9_+/~-])"
+    r"-----BEGIN (?:[A-Z]{1,20} ){0,4}PRIVATE KEY-----(?:[^-]++|-(?!----)){1,200}+-----END (?:[A-Z]{1,20} ){0,4}PRIVATE KEY-----"
+    r"""|(?<=:)(?<=://[^\s:/@"'<>]{0,64}:)[^\s/@"'<>]{3,}(?=@)"""
+    rf"""|(?<=")(?<=(?i:{_NAMES})["']? ?[=:] ?")[^"\n]{{4,256}}(?=")|(?<=')(?<=(?i:{_NAMES})["']? ?[=:] ?')[^'\n]{{4,256}}(?=')"""
+    rf"""|(?<==)(?<=(?i:{_NAMES})=)[^\s"'<>,;:&]{{3,}}[^\s"'<>,;:&.?!)}}\]]"""
+    r"|(?<![A-Za-z0-9_+/.~-])(?:(?:AKIA|ASIA|AGPA|AIDA|AROA|ANPA|ANVA|AIPA)[A-Z2-7]{16}(?![A-Za-z0-9_+/~-])"
     r"|(?:gh[oprsu]_|github_pat_|[rs]k_(?:live|test)_|xox[abeprs]-|glpat-|npm_|AIza)[A-Za-z0-9_-]{16,})"
     r"|(?<![A-Za-z0-9_+/.~-])(?=[A-Za-z_+/.~-]{0,64}[0-9])[A-Za-z0-9_+/.~-]{16,}={0,2}"
     r"""|(?<=[A-Za-z_][=:]|[=:] |=["']|: ["']|= ["'])[^\s"'<>(){},;=:]{8,}"""
-    r"""|(?<=[\s=:"'])(?<=(?i:password|passwd|passphrase|passcode|pwd|secret|token|key|login)["']?(?: is| was)?[ =:]{1,3}["']?)"""
+    rf"""|(?<=[\s=:"'])(?<=(?i:{_NAMES})["']?(?: is| was)?[ =:]{{1,3}}["']?)"""
     r"""[^\s"'<>(){},;=:]{3,}[^\s"'<>(){},;=:.?]"""
 )
 _NEAR = 40  # characters looked at on either side
