@@ -17,6 +17,7 @@ from feedline.plans import (
     models,
     new_pages,
     page_table,
+    patrolling,
     quality,
     reports,
     sketches,
@@ -223,6 +224,14 @@ def simultaneous_editing(spark, folder):
     return timelines.simultaneous_editing(_changes(spark, folder))
 
 
+def edit_wars(spark, folder, min_turns: int = 3):
+    return patrolling.edit_wars(_changes(spark, folder), min_turns)
+
+
+def duplicate_new_pages(spark, folder):
+    return patrolling.duplicate_new_pages(_changes(spark, folder))
+
+
 def site_active_editors(spark, folder, days: int = 7):
     return timelines.site_active_editors(_changes(spark, folder), days)
 
