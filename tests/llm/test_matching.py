@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedline.llm.simhash import fingerprint, near_duplicates
 from feedline.llm.syncmers import add_fingerprint, likeness
 from feedline.llm.top_scores import top_scores, whole_vectors
-from tests.llm.rows import documents, odd_texts
+from tests.llm.rows import broadcasts_copies, documents, odd_texts
 
 
 def plain_fingerprint(text):
@@ -74,3 +74,8 @@ def test_top_scores_equal_those_of_all_pairs(spark, block):
         expected += [(q, n + 1, i, -s) for n, (s, i) in enumerate(scores[:5])]
     assert found == expected
     assert top_scores(whole_vectors(table.limit(0)), F.lit(True)).count() == 0
+
+
+def test_copied_queries_are_not_broadcast(spark):
+    table = spark.range(400).selectExpr("id AS vec_id", "array(id % 7, id % 11, 1.0) AS v").selectExpr("vec_id", "cast(v AS array<long>) AS v")
+    assert not broadcasts_copies(top_scores(table, F.col("vec_id") % 50 == 0, block=40))
