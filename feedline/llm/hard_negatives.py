@@ -2,135 +2,84 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedline.llm import vector_blocks
+from feedline.llm.top_scores import SortedLists, first_of_each
+from feedline.llm.vector_blocks import exact, matrix, searched
 from feedline.sinks.workspace import staged
 
 POSITIVES = 5
 NEGATIVES = 5
 FLOOR = 80  # a negative has at least so many hundredths of the positive's score
-BLOCK = 4096  # vectors on average that are indexed together
-PARTS = 16  # the anchors of so many blocks travel together
-_DIMENSIONS = 8  # dimensions that are summed up before scores are bounded again
-_STEP = 0.85  # how far a bound is lowered at a time
-_LEAST = 0.05  # of the largest score possible: below it all vectors are scored
-_SLACK = 1e-9  # of the largest score possible: more than rounding adds
+BLOCK = vector_blocks.BLOCK  # most vectors that are searched together
+_SCORES = 1 << 21  # scores that are held at a time
+
 
 class NormIndex:
     """Finds all vectors whose inner product with a query reaches a bound.
 
-    Dimensions stand in order of weight. The rest of two vectors from some
-    dimension on adds at most the product of its norms, so a vector is listed
-    only up to where that product can't lift it to the bound any more, and one
-    that is listed nowhere is never read.
+    Vectors stand in order of their norms. The product of two norms is the
+    most that two vectors can score, so those too short to reach the bound are
+    never read.
     """
 
     def __init__(self, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray):
-        self.ids, self.labels, self.vectors = ids, labels, vectors
-        weight = np.square(vectors.astype(float)).sum(axis=0)
-        self.order = np.argsort(-weight, kind="stable")
-        self.cuts = range(0, vectors.shape[1], _DIMENSIONS)
-        ordered = vectors[:, self.order].astype(float)
-        self.parts = [np.ascontiguousarray(ordered[:, c : c + _DIMENSIONS]) for c in self.cuts]
-        self.norms = _rest_norms(self.parts)
-
-    def reaching(self, query: np.ndarray, bound: float) -> np.ndarray:
-        """The places of vectors that may reach the bound: all that do, and none
-        that a bound on some of its dimensions rules out."""
-        if bound <= 0:
-            return np.arange(len(self.ids))
-        ordered = query[self.order].astype(float)
-        parts = [ordered[c : c + _DIMENSIONS] for c in self.cuts]
-        norms = _rest_norms([p[None] for p in parts])[:, 0]
-        least = bound - _SLACK * norms[0] * self.top()
-        rows = np.flatnonzero(self.norms[0] * norms[0] >= least)
-        sums = np.zeros(len(rows))
-        for part, held, rest, own in zip(parts, self.parts, self.norms[1:], norms[1:], strict=True):
-            sums += held[rows] @ part
-            kept = sums + rest[rows] * own >= least
-            rows, sums = rows[kept], sums[kept]
-        return rows
-
-    def top(self) -> float:
-        return float(self.norms[0].max(initial=0))
-
-
-def _rest_norms(parts: list[np.ndarray]) -> np.ndarray:
-    """The norm of what is left of each vector from each part on; 0 at the end."""
-    squares = [np.square(p).sum(axis=1) for p in parts]
-    return np.sqrt(np.cumsum([np.zeros(len(parts[0])), *squares[::-1]], axis=0)[::-1])
-
-
-def _best(index: NormIndex, rows: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
-    """The first k of some rows by score, then id."""
-    return np.lexsort((index.ids[rows], -scores))[:k]
-
-
-def best_positives(index: NormIndex, own: int, query: np.ndarray, k: int) -> np.ndarray:
-    """The places of the k best of an index but the query's own id. The bound
-    falls until so many reach it."""
-    bound = index.top() * float(np.linalg.norm(query.astype(float)))
-    least = bound * _LEAST
-    while True:
-        bound = bound * _STEP if bound > least else 0
-        rows = index.reaching(query, bound)
-        rows = rows[index.ids[rows] != own]
-        scores = index.vectors[rows] @ query
-        if not bound or (scores >= bound).sum() >= k:
-            return rows[_best(index, rows, scores, k)]
-
-
-def best_negatives(index: NormIndex, label: int, query: np.ndarray, positives: list[int], k: int, floor: int) -> dict[int, np.ndarray]:
-    """For each positive score the places of the k best of other labels that
-    lie between `floor` hundredths of it and itself.
-
-    The bound (in hundredths) starts below the highest positive and falls
-    until each of these windows is full or ends above it.
-    """
-    waiting = {p for p in positives if p >= 0}  # no score lies between a negative one and a part of it
-    bound = 100 * max(waiting, default=0)
-    found = {}
-    while waiting:
-        bound = max(int(bound * _STEP), floor * min(waiting))
-        rows = index.reaching(query, bound / 100)
-        rows = rows[index.labels[rows] != label]
-        scores = index.vectors[rows] @ query
-        for positive in list(waiting):
-            inside = np.flatnonzero((100 * scores >= max(bound, floor * positive)) & (scores <= positive))
-            if len(inside) >= k or bound <= floor * positive:
-                found[positive] = rows[inside[_best(index, rows[inside], scores[inside], k)]]
-                waiting.remove(positive)
-    return found
-
-
-def _held(column: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """ids, labels and the matrix of a list of vectors."""
-    ids, labels, vectors = (column.values.field(name) for name in ("vec_id", "label", "v"))
-    return ids.to_numpy(), labels.to_numpy(), vectors.flatten().to_numpy().reshape(len(ids), -1)
-
-
-def _met(anchors: DataFrame, blocks: DataFrame, last: int) -> DataFrame:
-    """Each group of anchors beside each block of vectors of their length."""
-    parts = anchors.groupBy("n", F.floor(F.col("block") / PARTS).alias("part")).agg(F.collect_list("anchor").alias("anchors"))
-    everywhere = parts.select("n", "anchors", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(last).cast("long"))).alias("block"))
-    return everywhere.join(blocks, ["n", "block"]).select("anchors", "vectors")
-
-
-def _searched(met: DataFrame, search: Callable[[pa.ListScalar, NormIndex], Iterator[tuple]], names: list[str]) -> DataFrame:
-    """The rows of whole numbers that `search` finds for each group of anchors in a block."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for anchors, vectors in zip(*batch.columns, strict=True):
-                rows = np.array([*search(anchors, NormIndex(*_held(vectors)))], np.int64).reshape(-1, len(names))
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in rows.T], names=names)
-
-    return met.mapInArrow(run, ", ".join(f"{n} long" for n in names))
+        norms = np.sqrt(np.square(vectors.astype(float)).sum(axis=1))
+        order = np.argsort(-norms, kind="stable")
+        self.ids, self.labels, self.vectors, self.norms = ids[order], labels[order], vectors[order], norms[order]
+
+    def reaching(self, queries: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """(places of queries, places of vectors, scores) of all pairs that
+        reach the query's bound, for some queries at a time."""
+        step = max(1, _SCORES // len(self.ids))
+        for i in range(0, len(queries), step):
+            some, least = queries[i : i + step], bounds[i : i + step, None].astype(queries.dtype)
+            longest = np.sqrt(np.square(some.astype(float)).sum(axis=1).max())
+            read = int(np.searchsorted(-self.norms * longest, -least.min() * (1 - 1e-9), side="right"))
+            scores = some @ self.vectors[:read].T
+            q, rows = np.nonzero(scores >= least)
+            yield q + i, rows, scores[q, rows].astype(np.int64)
+
+
+def best_positives(own: np.ndarray, labels: np.ndarray, queries: np.ndarray, index: NormIndex, k: int) -> Iterator[tuple]:
+    """(ids of queries, ids, scores) of the k best others of each query's label."""
+    for label in np.unique(labels):
+        asked, rows = np.flatnonzero(labels == label), np.flatnonzero(index.labels == label)
+        if len(rows):
+            places, found, scores = SortedLists(index.ids[rows], index.vectors[rows]).search(own[asked], queries[asked], k)
+            yield own[asked][places], found, scores.astype(np.int64)
+
+
+def best_negatives(own: np.ndarray, labels: np.ndarray, queries: np.ndarray, positives: np.ndarray, index: NormIndex, k: int, floor: int) -> Iterator[tuple]:
+    """(ids of queries, positive scores, ids, scores): for each positive score
+    of a query the k best of other labels that lie between `floor` hundredths
+    of it and itself. A row of `positives` is filled up with -1."""
+    real = np.where(positives >= 0, positives, np.iinfo(np.int64).max // 100)
+    for places, rows, scores in index.reaching(queries, -(-floor * real.min(axis=1) // 100)):
+        others = index.labels[rows] != labels[places]
+        places, rows, scores = places[others], rows[others], scores[others]
+        for positive in positives.T:
+            most = positive[places]
+            inside = np.flatnonzero((most >= 0) & (scores <= most) & (100 * scores >= floor * most))
+            best = inside[first_of_each(places[inside], scores[inside], index.ids[rows[inside]], k)]
+            yield own[places[best]], most[best], index.ids[rows[best]], scores[best]
+
+
+def _columns(parts: Iterator[tuple], names: list[str]) -> dict[str, np.ndarray]:
+    found = [*parts]
+    return {name: np.concatenate(c) for name, c in zip(names, zip(*found, strict=True), strict=True)} if found else {}
+
+
+def _sides(asked: pa.Table, held: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, NormIndex]:
+    """Ids, labels and vectors of the anchors, and an index of the others."""
+    anchors, vectors = exact(matrix(asked["v"], asked.num_rows), matrix(held["v"], held.num_rows))
+    return asked["vec_id"].to_numpy(), asked["label"].to_numpy(), anchors, NormIndex(held["vec_id"].to_numpy(), held["label"].to_numpy(), vectors)
 
 
 def _first(rows: DataFrame, group: list[str], score: str, order: str, k: int) -> DataFrame:
@@ -151,33 +100,26 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = POSIT
     Only vectors of equal length meet. Rows without a label take no part, and
     of rows that share a vec_id the one with the smallest label and vector does.
     """
-    last = max(0, (vectors.count() - 1) // BLOCK)
     own = vectors.where(F.col("label").isNotNull()).groupBy("vec_id").agg(F.min(F.struct(F.col("label").cast("long").alias("label"), "v")).alias("x"))
-    dealt = own.select(F.size("x.v").alias("n"), F.pmod(F.xxhash64("vec_id"), F.lit(last + 1)).alias("block"), F.struct("vec_id", "x.label", "x.v").alias("vector"))
-    blocks = staged(dealt.groupBy("n", "block").agg(F.collect_list("vector").alias("vectors")), "vector-blocks")
-    anchors = blocks.select("n", "block", F.inline("vectors")).where(is_anchor)
-
-    def find_positives(asked: pa.ListScalar, index: NormIndex) -> Iterator[tuple]:
-        alike: dict[int, NormIndex] = {}
-        for i, label, query in zip(*_held(asked), strict=True):
-            if label not in alike:
-                rows = index.labels == label
-                alike[label] = NormIndex(index.ids[rows], index.labels[rows], index.vectors[rows])
-            for row in best_positives(alike[label], i, query, positives):
-                yield i, alike[label].ids[row], alike[label].vectors[row] @ query
-
-    asked = anchors.withColumn("anchor", F.struct("vec_id", "label", "v"))
-    scored = _searched(_met(asked, blocks, last), find_positives, ["vec_id", "positive_id", "positive_score"])
+    held = staged(own.select("vec_id", "x.label", "x.v"), "labelled-vectors")
+    anchors = held.where(is_anchor)
+
+    def find_positives(asked: pa.Table, held: pa.Table) -> dict[str, np.ndarray]:
+        return _columns(best_positives(*_sides(asked, held), positives), ["vec_id", "positive_id", "positive_score"])
+
+    scored = searched(anchors, held, find_positives, ["vec_id", "positive_id", "positive_score"], BLOCK)
     best = staged(_first(scored, ["vec_id"], "positive_score", "positive_id", positives).drop("rank"), "positives")
 
-    def find_negatives(asked: pa.ListScalar, index: NormIndex) -> Iterator[tuple]:
-        for i, label, query, scores in zip(*_held(asked), asked.values.field("scores").to_pylist(), strict=True):
-            for positive, rows in best_negatives(index, label, query, scores, negatives, floor).items():
-                yield from ((i, positive, index.ids[row], index.vectors[row] @ query) for row in rows)
+    def find_negatives(asked: pa.Table, held: pa.Table) -> dict[str, np.ndarray]:
+        own, labels, queries, index = _sides(asked, held)
+        found = best_negatives(own, labels, queries, matrix(asked["scores"], len(own)), index, negatives, floor)
+        return _columns(found, ["vec_id", "positive_score", "negative_id", "negative_score"])
 
-    scores = best.groupBy("vec_id").agg(F.collect_set("positive_score").alias("scores"))
-    asked = anchors.join(scores, "vec_id").withColumn("anchor", F.struct("vec_id", "label", "v", "scores"))
-    found = _searched(_met(asked, blocks, last), find_negatives, ["vec_id", "positive_score", "negative_id", "negative_score"])
+    # no score lies between a negative one and a part of it
+    reachable = F.array_distinct(F.collect_list(F.greatest("positive_score", F.lit(-1))))
+    filled = F.concat("scores", F.array_repeat(F.lit(-1).cast("long"), F.lit(positives) - F.size("scores")))
+    scores = best.groupBy("vec_id").agg(reachable.alias("scores")).select("vec_id", filled.alias("scores"))
+    found = searched(anchors.join(scores, "vec_id"), held, find_negatives, ["vec_id", "positive_score", "negative_id", "negative_score"], BLOCK)
     mined = _first(found, ["vec_id", "positive_score"], "negative_score", "negative_id", negatives)
     return best.join(mined, ["vec_id", "positive_score"]).select(
         F.col("vec_id").alias("anchor_id"), "positive_id", "rank", "negative_id", "positive_score", "negative_score"

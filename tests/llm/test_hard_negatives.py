@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedline.llm import hard_negatives as hn
 from feedline.llm.top_scores import whole_vectors
+from tests.llm.rows import broadcasts_copies
 
 
 def plain_negatives(vectors):
@@ -41,3 +42,9 @@ def test_negatives_equal_those_of_all_pairs(spark, monkeypatch, block):
 def test_an_empty_table_has_no_negatives(spark):
     table = spark.createDataFrame([], "vec_id long, label int, embedding array<float>")
     assert hn.hard_negatives(whole_vectors(table, keep=("label",)), F.lit(True)).count() == 0
+
+
+def test_copied_anchors_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(hn, "BLOCK", 40)
+    table = spark.range(400).selectExpr("id AS vec_id", "id % 3 AS label", "cast(array(id % 7, id % 11, 1) AS array<long>) AS v")
+    assert not broadcasts_copies(hn.hard_negatives(table, F.col("vec_id") % 100 == 0))
