@@ -6,6 +6,7 @@ from collections import defaultdict
 from datetime import datetime, timedelta
 from itertools import groupby
 
+from feedline.operators import similar_text
 from feedline.operators.similar_text import similar_pairs
 from feedline.plans import patrolling
 
@@ -102,3 +103,32 @@ def test_new_pages_like_others_are_found(spark):
         ("a", 0, "History of Rome", "history of rome", False, 0),
         ("a", 4, "Help:Old bridges", "Hilfe:old bridges", False, 0),
     ]
+
+
+def shuffled_bytes(plan):
+    """Bytes that the shuffles of an executed plan wrote, before compression."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return shuffled_bytes(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return shuffled_bytes(plan.plan())
+    own = plan.metrics().apply("dataSize").value() if kind == "ShuffleExchangeExec" else 0
+    return own + sum(shuffled_bytes(plan.children().apply(i)) for i in range(plan.children().size()))
+
+
+def test_long_names_are_not_shuffled_once_a_segment(spark):
+    rng = random.Random(4)
+    rows = [("site", n, "".join(rng.choices("abcdefgh ", k=60))) for n in range(1000)]
+    rows.append(("site", 1000, rows[0][2][1:]))
+    found = similar_pairs(spark.createDataFrame(rows, "g string, n int, name string"), ["g"], "name")
+    assert [r.distance for r in found.collect()] == [1]
+    assert shuffled_bytes(found._jdf.queryExecution().executedPlan()) < 3_000_000
+
+
+def test_many_names_of_one_length_are_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(similar_text, "CELL", 7)
+    names = [f"{n:05}{n * 7919 % 100000:05}" for n in range(60)]
+    names += [n[:9] + "x" for n in names[:20]]
+    found = similar_pairs(spark.createDataFrame([*enumerate(names)], "n int, name string").selectExpr("1 AS g", "*"), ["g"], "name").collect()
+    expected = {(n, m) for n, a in enumerate(names) for m, b in enumerate(names[n + 1 :], n + 1) if plain_distance(a, b) <= 1}
+    assert sorted(tuple(sorted((r.a.n, r.b.n))) for r in found) == sorted(expected) and len(expected) >= 20
