@@ -10,10 +10,12 @@ the edges in the order in which their pieces were merged.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from math import isqrt
 from pathlib import Path
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-from feedline.sinks.workspace import staged
-
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
-WORDS_PER_TASK = 20_000  # words whose lattices one task builds
 LONGEST = 61  # characters of a word that a lattice is built for: its cuts fit one integer
 #: Ways to cut a text into words, finest first. No piece may span two words.
 _WORDS = (rf"{SPACE}*\p{{L}}+|{SPACE}*[^\p{{L}}{SPACE}\n]+|{SPACE}+|\n", rf"{SPACE}*[^{SPACE}]+|{SPACE}+")
@@ -107,7 +106,10 @@ def best_path(edges: Column, length: Column) -> Column:
 
 
 def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """`words`, distinct words of up to 61 characters in a column `word`, with ids."""
+    """`words`, distinct words of up to 61 characters in a column `word`, with ids.
+
+    Other columns stay. If `words` is dealt out by one of them, nothing is shuffled.
+    """
     spark = words.sparkSession
     table = F.broadcast(spark.createDataFrame(pieces.rows, "piece string, id int, score double"))  # one row per piece of the model
     longest = max(len(p) for p, _, _ in pieces.rows)
@@ -118,7 +120,7 @@ def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
     worst = min(s for _, _, s in pieces.rows) - 10  # a character that is no piece is the last resort
     edge = F.struct(F.when(known, -F.col("score")).otherwise(-worst).alias("cost"), "start", "stop", "id")
     matched = parts.join(table, parts.part == table.piece, "left").where(known | (F.col("stop") == F.col("start") + 1))
-    lattice = matched.groupBy("word", "length").agg(F.collect_list(edge).alias("edges"))
+    lattice = matched.groupBy(*words.columns, "length").agg(F.collect_list(edge).alias("edges"))
     path = (merged_path if pieces.merged else best_path)(F.col("edges"), F.col("length"))
 
     def in_bytes(start: Column) -> Column:
@@ -126,7 +128,7 @@ def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
         return F.transform(F.sequence(F.lit(1), F.length(digits), F.lit(2)), lambda i: F.conv(F.substring(digits, i, F.lit(2)), 16, 10).cast("int") + pieces.first_byte)
 
     in_order = F.sort_array(F.transform(path, lambda e: F.struct(e.start.alias("start"), e.id.alias("id"))))
-    return lattice.select("word", F.flatten(F.transform(in_order, lambda e: F.when(e.id.isNull(), in_bytes(e.start)).otherwise(F.array(e.id)))).alias("ids"))
+    return lattice.select(*words.columns, F.flatten(F.transform(in_order, lambda e: F.when(e.id.isNull(), in_bytes(e.start)).otherwise(F.array(e.id)))).alias("ids"))
 
 
 @lru_cache(maxsize=1)
@@ -144,6 +146,48 @@ def decode(ids: np.ndarray, table: list[bytes]) -> str:
     return b"".join(map(table.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
+def _pack(rows: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_batch(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpack(value: pa.BinaryScalar) -> pa.Table:
+    return pa.ipc.open_stream(value.as_buffer()).read_all()
+
+
+def distinct_words(texts: Iterable[str], words: regex.Pattern) -> set[str]:
+    """The words of texts. What stands between two single spaces is cut once."""
+    found: set[str] = set()
+    parts: set[str] = set()
+    for t in texts:
+        spaced = SPACE + t.replace(" ", SPACE)
+        if SPACE * 2 in spaced or spaced.endswith(SPACE):
+            found.update(words.findall(spaced))
+        else:
+            parts.update(spaced[1:].split(SPACE))
+    if parts:
+        found.update(words.findall(SPACE + SPACE.join(parts)))
+    return found
+
+
+def send_home(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words with `homes` and `ids` as one compressed row for each home."""
+    held = list(batches)
+    if not sum(b.num_rows for b in held):
+        return
+    lexicon = pa.Table.from_batches(held).sort_by("word").combine_chunks()
+    homes = lexicon["homes"].combine_chunks()
+    home, word = homes.flatten().to_numpy(), np.repeat(np.arange(len(homes)), homes.value_lengths().to_numpy())
+    order = np.argsort(home, kind="stable")
+    for mine in np.split(order, np.flatnonzero(np.diff(home[order])) + 1):
+        rows = lexicon.take(word[mine])
+        ids = rows["ids"].combine_chunks()
+        packed = [[" ".join(rows["word"].to_pylist())], pa.array([ids.value_lengths().to_numpy()]), pa.array([ids.flatten().to_numpy()])]
+        yield pa.RecordBatch.from_arrays([pa.array(home[mine[:1]]), pa.array([_pack(pa.record_batch(packed, names=["words", "sizes", "ids"]))], pa.binary())], names=["home", "lexicon"])
+
+
 def encode_documents(docs: DataFrame, pieces: Pieces) -> DataFrame:
     """doc_id, ids, n_tokens and `restored` (whether decoding gives the text
     back) of every document.
@@ -151,60 +195,66 @@ def encode_documents(docs: DataFrame, pieces: Pieces) -> DataFrame:
     A null or empty text has no ids. A text that itself holds the character
     for spaces comes back with spaces. `docs` is a table as it is read: the
     distinct words of each of its partitions travel to the lexicon and come
-    back with their ids to where the partition's texts, which travel
-    compressed, have gone. Words that are too long for a lattice are encoded
+    back with their ids to where the partition's texts have gone. Texts and
+    ids travel compressed. Words that are too long for a lattice are encoded
     by the library where they stand.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), F.spark_partition_id().alias("part"))
     shared = docs.sparkSession.sparkContext.broadcast(pieces)
+    tasks = 64 * (1 + isqrt(docs.rdd.getNumPartitions()))  # distinct words grow about as the root of the text
 
     def words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find = _python_pattern(shared.value.words).findall
+        found: set[str] = set()
+        home = None
         for rows in batches:
-            found: set[str] = set()
-            for t in rows["text"]:
-                found.update(find(SPACE + t.as_py().replace(" ", SPACE)))
-            short = pa.array([w for w in found if len(w) <= LONGEST], pa.string())
-            yield pa.RecordBatch.from_arrays([pa.repeat(rows["part"][0], len(short)), short] if rows.num_rows else [rows["part"], short], names=["home", "word"])
-
-    used = staged(rows.select("part", "text").mapInArrow(words_of, "home int, word string").distinct(), "words")
-    words = used.select("word").distinct()
-    tasks = 1 + words.count() // WORDS_PER_TASK  # by number, as the few bytes of a word become many edges
-    looked_up = used.join(encode_words(words.repartition(tasks, "word"), pieces), "word")
+            if rows.num_rows:
+                home = rows["part"][0].as_py()
+                found |= distinct_words((t.as_py() for t in rows["text"]), _python_pattern(shared.value.words))
+        dealt: dict[int, list[str]] = {}
+        for w in sorted(found):
+            if len(w) <= LONGEST:
+                dealt.setdefault(crc32(w.encode()) % tasks, []).append(w)
+        words = [" ".join(ws) for ws in dealt.values()]  # no word holds a space
+        yield pa.RecordBatch.from_arrays([pa.array([home] * len(dealt), pa.int32()), pa.array(dealt, pa.int32()), pa.array(words, pa.string())], names=["home", "share", "words"])
+
+    used = rows.select("part", "text").mapInArrow(words_of, "home int, share int, words string").repartition(tasks, "share")
+    words = used.select("share", "home", F.explode(F.split("words", " ")).alias("word")).groupBy("share", "word").agg(F.collect_list("home").alias("homes"))
+    looked_up = encode_words(words, pieces).select("homes", "word", "ids").mapInArrow(send_home, "home int, lexicon binary")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             if rows.num_rows:
-                sink = pa.BufferOutputStream()
-                with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-                    out.write_batch(rows)
-                yield pa.RecordBatch.from_arrays([rows["part"][:1], pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["part", "rows"])
+                yield pa.RecordBatch.from_arrays([rows["part"][:1], pa.array([_pack(rows)], pa.binary())], names=["part", "rows"])
 
     def assemble(packed: pa.Table, lexicon: pa.Table) -> pa.Table:
         model = shared.value
-        flat = lexicon["ids"].combine_chunks()
-        values, ends = flat.flatten().to_numpy(), np.append(0, np.cumsum(flat.value_lengths().to_numpy(zero_copy_only=False)))
-        known = {w: values[a:b].tobytes() for w, a, b in zip(lexicon["word"].to_pylist(), ends[:-1].tolist(), ends[1:].tolist(), strict=True)}
+        known: dict[str, bytes] = {}
+        for value in lexicon["lexicon"]:
+            share = _unpack(value)
+            ids = share["ids"].combine_chunks().flatten().to_numpy().tobytes()
+            ends = [0, *(4 * np.cumsum(share["sizes"].combine_chunks().flatten().to_numpy())).tolist()]
+            known.update((w, ids[a:b]) for w, a, b in zip(share["words"][0].as_py().split(" "), ends[:-1], ends[1:], strict=True))
         words, table = _python_pattern(model.words), _decoder(model)
 
         def ids_of(word: str) -> bytes:
             behind_line_end = _processor(model.file).encode("\n" + word)  # nothing merges over it: two ids, then the word's own
             return np.array(behind_line_end[2:], np.int32).tobytes()
 
-        doc_ids, found, same = [], [], []
+        doc_ids, found, sizes, same = [], pa.BufferOutputStream(), [], []
         for value in packed["rows"]:
-            rows = pa.ipc.open_stream(value.as_buffer()).read_all()
+            rows = _unpack(value)
             doc_ids += rows["doc_id"].to_pylist()
             for value in rows["text"]:
                 t = value.as_py()
                 cut = words.findall(SPACE + t.replace(" ", SPACE)) if t else []
                 ids = np.frombuffer(b"".join([known[w] if len(w) <= LONGEST else ids_of(w) for w in cut]), np.int32)
-                found.append(ids)
+                found.write(ids)
+                sizes.append(len(ids))
                 same.append(decode(ids, table) == t)
-        sizes = np.array([len(i) for i in found], np.int64)
-        ids = pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), np.concatenate([*found, np.zeros(0, np.int32)]))
-        return pa.table({"doc_id": pa.array(doc_ids, pa.int64()), "ids": ids, "n_tokens": sizes, "restored": pa.array(same, pa.bool_())})
+        ends = np.cumsum([0, *sizes])
+        ids = pa.ListArray.from_arrays(ends.astype(np.int32), pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, found.getvalue()]))
+        return pa.table({"doc_id": pa.array(doc_ids, pa.int64()), "ids": ids, "n_tokens": pa.array(sizes, pa.int64()), "restored": pa.array(same, pa.bool_())})
 
     texts = rows.mapInArrow(pack, "part int, rows binary")
     pairs = texts.groupBy("part").cogroup(looked_up.groupBy("home"))
