@@ -25,7 +25,7 @@ _MARKS = re.compile(r"[.,;:!?]+")
 #: How the tokenizer spells each byte: as itself if it prints, else as the next of the characters from 256 on.
 _PRINTED = {b for b in range(256) if chr(b).isprintable() and b != ord(" ")}
 _SPELLING = "".join(chr(b) if b in _PRINTED else chr(256 + sum(i not in _PRINTED for i in range(b))) for b in range(256))
-_KNOWN = 400_000  # pieces remembered by one worker
+_KNOWN = 400_000  # pieces remembered by one worker before it forgets those that it last met long ago
 _LONG = 64  # characters of the longest piece remembered
 _BATCH = 1 << 20  # characters cut into pieces at a time
 
@@ -40,7 +40,8 @@ def shared_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast
 
 
 class Encoder:
-    """Encodes texts piece by piece, remembering the ids of common pieces.
+    """Encodes texts piece by piece, remembering the ids of common pieces
+    from one call to the next.
 
     The byte-level tokenizer never joins a space that comes before a visible
     character to what stands before it, so a text can be cut there and the
@@ -55,6 +56,7 @@ class Encoder:
         tokens = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
         self.opens = np.array([(t or "").startswith(_SPELLING[ord(" ")]) for t in tokens])
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -69,8 +71,11 @@ class Encoder:
         """Make the ids of all pieces known, each with the space before it.
         Returns the new ones."""
         if len(self.known) > _KNOWN:
-            self.known = {}
-        new = list(set().union(*cut).difference(self.known))
+            self.known, self.older = {}, self.known
+        missing = set().union(*cut).difference(self.known)
+        again = {w for w in missing if w in self.older}
+        self.known.update((w, self.older[w]) for w in again)
+        new = list(missing - again)
         plain, words, spaced = [], [], []
         for w in new:
             (plain if _PLAIN(w) else spaced if " " in w else words).append(w)
@@ -94,7 +99,6 @@ class Encoder:
                 yield from self._batch(held)
                 held, size = [], 0
         yield from self._batch(held)
-        self.known = {}  # a worker also runs tasks that need its memory
         pa.default_memory_pool().release_unused()
 
     def _batch(self, texts: list[str]) -> Iterator[np.ndarray]:

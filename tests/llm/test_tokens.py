@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from feedline.llm import simple8b
 from feedline.llm.packing import pack_documents, pack_sizes
 from feedline.llm.token_files import read_token_files, write_token_files
-from feedline.llm.tokens import default_vocabulary
+from feedline.llm.tokens import Encoder, default_vocabulary
 from feedline.sinks.workspace import scratch
 from tests.llm.rows import documents, odd_texts
 
@@ -75,5 +75,13 @@ def test_words_hold_ids_of_any_size():
         assert (simple8b.unpack(*simple8b.pack(ids)) == ids).all()
 
 
+def test_words_are_remembered_from_one_call_to_the_next():
+    with open(default_vocabulary(), encoding="utf-8") as file:
+        encoder = Encoder(file.read())
+    first, again = (np.concatenate(list(encoder.encode(["a river, a stone", "a river"]))) for _ in range(2))
+    assert (first == again).all()
+    assert encoder._learn([["river,", "stone"], ["river"]]) == []
+
+
 def test_the_vocabulary_is_a_parameter():
     assert default_vocabulary().startswith(os.environ["TOKENIZER_DIR"])
