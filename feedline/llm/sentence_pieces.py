@@ -13,12 +13,14 @@ import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 from math import isqrt
 from pathlib import Path
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,8 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
+_PARTS = 1 << 17  # parts of texts cut into words at a time
+_TEXTS = 2000  # texts sent and encoded together
 LONGEST = 61  # characters of a word that a lattice is built for: its cuts fit one integer
 #: Ways to cut a text into words, finest first. No piece may span two words.
 _WORDS = (rf"{SPACE}*\p{{L}}+|{SPACE}*[^\p{{L}}{SPACE}\n]+|{SPACE}+|\n", rf"{SPACE}*[^{SPACE}]+|{SPACE}+")
@@ -136,14 +140,15 @@ def _processor(file: bytes) -> SentencePieceProcessor:
     return SentencePieceProcessor(model_proto=file)
 
 
-def _decoder(pieces: Pieces) -> list[bytes]:
+def _spellings(pieces: Pieces) -> pa.BinaryArray:
     table = {pieces.first_byte + b: bytes([b]) for b in range(256)} | {i: p.replace(SPACE, " ").encode() for p, i, _ in pieces.rows}
-    return [table.get(i, b"") for i in range(max(table) + 1)]
+    return pa.array([table.get(i, b"") for i in range(max(table) + 1)], pa.binary())
 
 
-def decode(ids: np.ndarray, table: list[bytes]) -> str:
-    """The text of ids; the space that encoding puts in front goes."""
-    return b"".join(map(table.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
+def decode(ids: pa.ListArray, spellings: pa.BinaryArray) -> pa.BinaryArray:
+    """The texts of lists of ids, in UTF-8; the space that encoding puts in front goes."""
+    spelled = pa.ListArray.from_arrays(ids.offsets, spellings.take(ids.values))
+    return pc.binary_replace_slice(pc.binary_join(spelled, b""), 0, 1, b"")
 
 
 def _pack(rows: pa.RecordBatch) -> bytes:
@@ -157,19 +162,26 @@ def _unpack(value: pa.BinaryScalar) -> pa.Table:
     return pa.ipc.open_stream(value.as_buffer()).read_all()
 
 
-def distinct_words(texts: Iterable[str], words: regex.Pattern) -> set[str]:
-    """The words of texts. What stands between two single spaces is cut once."""
-    found: set[str] = set()
-    parts: set[str] = set()
-    for t in texts:
-        spaced = SPACE + t.replace(" ", SPACE)
-        if SPACE * 2 in spaced or spaced.endswith(SPACE):
-            found.update(words.findall(spaced))
-        else:
-            parts.update(spaced[1:].split(SPACE))
-    if parts:
-        found.update(words.findall(SPACE + SPACE.join(parts)))
-    return found
+def cut_at_spaces(texts: pa.StringArray | list[str]) -> pa.ListArray:
+    """Texts as parts that each begin with their spaces. No word spans two parts."""
+    cut = pc.binary_join_element_wise(SPACE, pc.replace_substring(texts, " ", f" {SPACE}"), "")
+    while pc.any(pc.match_substring(cut, f"{SPACE} {SPACE}")).as_py():  # a run of spaces stays whole
+        cut = pc.replace_substring(cut, f"{SPACE} {SPACE}", SPACE * 2)
+    return pc.split_pattern(pc.if_else(pc.equal(texts, ""), "", cut), " ")
+
+
+def _cut_parts(parts: pa.StringArray, words: regex.Pattern) -> list[str]:
+    """The words of all parts, in order. Parts are searched as one string,
+    which ends only where the next one's spaces would join those before."""
+    ends = np.unique([0, *(np.flatnonzero(pc.ends_with(parts, SPACE)) + 1), len(parts)])
+    joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), parts), "")
+    return list(chain.from_iterable(map(words.findall, joined.to_pylist())))
+
+
+def distinct_words(texts: pa.StringArray | list[str], words: regex.Pattern) -> set[str]:
+    """The words of texts. What stands between two spaces is cut once."""
+    parts = pc.unique(cut_at_spaces(texts).flatten())
+    return set().union(*(_cut_parts(parts[i : i + _PARTS], words) for i in range(0, len(parts), _PARTS)))
 
 
 def send_home(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,6 +200,55 @@ def send_home(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(home[mine[:1]]), pa.array([_pack(pa.record_batch(packed, names=["words", "sizes", "ids"]))], pa.binary())], names=["home", "lexicon"])
 
 
+def _ends(strings: pa.StringArray) -> np.ndarray:
+    return np.cumsum(pc.binary_length(strings).to_numpy(), dtype=np.int64)
+
+
+class Lexicon:
+    """Words and their ids as Arrow arrays, which take a small part of the
+    memory of as many Python strings."""
+
+    def __init__(self, shares: Iterable[pa.Table], pieces: Pieces):
+        """`shares` as `send_home` packs them."""
+        words, sizes, ids = [pa.array([], pa.string())], [np.zeros(1, np.int32)], [pa.array([], pa.int32())]
+        for share in shares:
+            words.append(pc.split_pattern(share["words"].combine_chunks(), " ").flatten())
+            sizes.append(share["sizes"].combine_chunks().flatten().to_numpy())
+            ids.append(share["ids"].combine_chunks().flatten())
+        self.words = pa.concat_arrays(words)
+        self.ids = pa.ListArray.from_arrays(np.cumsum(np.concatenate(sizes), dtype=np.int32), pa.concat_arrays(ids))
+        self.pieces, self.spellings = pieces, _spellings(pieces)
+
+    def _learn_long(self, words: pa.StringArray) -> None:
+        """Words that are too long for a lattice are encoded by the library."""
+        new = pc.unique(words).to_pylist()
+        if missing := [w for w in new if len(w) <= LONGEST]:
+            raise KeyError(f"no ids for {missing[:5]}")
+        # Nothing merges over a line end: two ids, then the word's own.
+        ids = [_processor(self.pieces.file).encode("\n" + w)[2:] for w in new]
+        self.words = pa.concat_arrays([self.words, pa.array(new, pa.string())])
+        self.ids = pa.concat_arrays([self.ids, pa.array(ids, pa.list_(pa.int32()))])
+
+    def _ids_of_parts(self, parts: pa.StringArray) -> pa.ListArray:
+        words = pa.array(_cut_parts(parts, _python_pattern(self.pieces.words)), pa.string())
+        ends = np.searchsorted(_ends(words), _ends(parts), "right")
+        at = pc.index_in(words, value_set=self.words)
+        if at.null_count:
+            self._learn_long(words.filter(at.is_null()))
+            at = pc.index_in(words, value_set=self.words)
+        ids = self.ids.take(at)
+        return pa.ListArray.from_arrays(ids.offsets.take(pa.array([0, *ends])), ids.values)
+
+    def encode(self, texts: pa.StringArray) -> tuple[pa.ListArray, pa.BooleanArray]:
+        """The ids of texts, and whether they give the text back."""
+        cut = cut_at_spaces(texts)
+        parts = cut.flatten().dictionary_encode()
+        known = [self._ids_of_parts(parts.dictionary[i : i + _PARTS]) for i in range(0, len(parts.dictionary), _PARTS)]
+        found = pa.chunked_array(known, pa.list_(pa.int32())).combine_chunks().take(parts.indices)
+        ids = pa.ListArray.from_arrays(found.offsets.take(cut.offsets), found.values)
+        return ids, pc.equal(decode(ids, self.spellings), texts.cast(pa.binary()))
+
+
 def encode_documents(docs: DataFrame, pieces: Pieces) -> DataFrame:
     """doc_id, ids, n_tokens and `restored` (whether decoding gives the text
     back) of every document.
@@ -210,12 +271,14 @@ def encode_documents(docs: DataFrame, pieces: Pieces) -> DataFrame:
         for rows in batches:
             if rows.num_rows:
                 home = rows["part"][0].as_py()
-                found |= distinct_words((t.as_py() for t in rows["text"]), _python_pattern(shared.value.words))
+                for i in range(0, rows.num_rows, _TEXTS):
+                    found |= distinct_words(rows["text"][i : i + _TEXTS], _python_pattern(shared.value.words))
         dealt: dict[int, list[str]] = {}
         for w in sorted(found):
             if len(w) <= LONGEST:
                 dealt.setdefault(crc32(w.encode()) % tasks, []).append(w)
         words = [" ".join(ws) for ws in dealt.values()]  # no word holds a space
+        pa.default_memory_pool().release_unused()
         yield pa.RecordBatch.from_arrays([pa.array([home] * len(dealt), pa.int32()), pa.array(dealt, pa.int32()), pa.array(words, pa.string())], names=["home", "share", "words"])
 
     used = rows.select("part", "text").mapInArrow(words_of, "home int, share int, words string").repartition(tasks, "share")
@@ -224,41 +287,23 @@ def encode_documents(docs: DataFrame, pieces: Pieces) -> DataFrame:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            if rows.num_rows:
-                yield pa.RecordBatch.from_arrays([rows["part"][:1], pa.array([_pack(rows)], pa.binary())], names=["part", "rows"])
-
-    def assemble(packed: pa.Table, lexicon: pa.Table) -> pa.Table:
-        model = shared.value
-        known: dict[str, bytes] = {}
-        for value in lexicon["lexicon"]:
-            share = _unpack(value)
-            ids = share["ids"].combine_chunks().flatten().to_numpy().tobytes()
-            ends = [0, *(4 * np.cumsum(share["sizes"].combine_chunks().flatten().to_numpy())).tolist()]
-            known.update((w, ids[a:b]) for w, a, b in zip(share["words"][0].as_py().split(" "), ends[:-1], ends[1:], strict=True))
-        words, table = _python_pattern(model.words), _decoder(model)
-
-        def ids_of(word: str) -> bytes:
-            behind_line_end = _processor(model.file).encode("\n" + word)  # nothing merges over it: two ids, then the word's own
-            return np.array(behind_line_end[2:], np.int32).tobytes()
-
-        doc_ids, found, sizes, same = [], pa.BufferOutputStream(), [], []
-        for value in packed["rows"]:
+            for i in range(0, rows.num_rows, _TEXTS):
+                some = rows.slice(i, _TEXTS)
+                yield pa.RecordBatch.from_arrays([some["part"][:1], pa.array([_pack(some)], pa.binary())], names=["home", "rows"])
+
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = pa.Table.from_batches(batches)
+        known = Lexicon(map(_unpack, held["lexicon"].drop_null()), shared.value)
+        for value in held["rows"].drop_null():
             rows = _unpack(value)
-            doc_ids += rows["doc_id"].to_pylist()
-            for value in rows["text"]:
-                t = value.as_py()
-                cut = words.findall(SPACE + t.replace(" ", SPACE)) if t else []
-                ids = np.frombuffer(b"".join([known[w] if len(w) <= LONGEST else ids_of(w) for w in cut]), np.int32)
-                found.write(ids)
-                sizes.append(len(ids))
-                same.append(decode(ids, table) == t)
-        ends = np.cumsum([0, *sizes])
-        ids = pa.ListArray.from_arrays(ends.astype(np.int32), pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, found.getvalue()]))
-        return pa.table({"doc_id": pa.array(doc_ids, pa.int64()), "ids": ids, "n_tokens": pa.array(sizes, pa.int64()), "restored": pa.array(same, pa.bool_())})
-
-    texts = rows.mapInArrow(pack, "part int, rows binary")
-    pairs = texts.groupBy("part").cogroup(looked_up.groupBy("home"))
-    return pairs.applyInArrow(assemble, "doc_id long, ids array<int>, n_tokens long, restored boolean")
+            ids, same = known.encode(rows["text"].combine_chunks())
+            sizes = ids.value_lengths().cast(pa.int64())
+            yield pa.RecordBatch.from_arrays([rows["doc_id"].combine_chunks(), ids, sizes, same], names=["doc_id", "ids", "n_tokens", "restored"])
+        pa.default_memory_pool().release_unused()
+
+    texts = rows.mapInArrow(pack, "home int, rows binary")
+    homes = texts.unionByName(looked_up, allowMissingColumns=True).groupBy("home")
+    return homes.applyInArrow(assemble, "doc_id long, ids array<int>, n_tokens long, restored boolean")
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
