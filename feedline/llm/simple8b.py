@@ -42,11 +42,11 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if not len(ids):
         return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     selectors = _selectors(ids)
-    choice, counts = selectors.tobytes(), COUNTS.tolist()
-    starts, at = [], 0
-    while at < len(choice):
+    steps = COUNTS.astype(np.uint8)[selectors].tobytes()
+    starts, at, end = [], 0, len(steps)
+    while at < end:
         starts.append(at)
-        at += counts[choice[at]]
+        at += steps[at]
     first = np.array(starts)
     chosen = selectors[first]
     words = chosen.astype(np.uint64) << np.uint64(60)

@@ -13,15 +13,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
 
 END = 0  # the id that ends a document
 VOCABULARY = "byte_bpe_50k.json"
 _PIECE = re.compile(r" (?=\S)")
 _UNEVEN = re.compile(r" (?:\s|\Z)")
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
-_PLAIN = re.compile(rf"[{_LETTERS}]+[.,;:!?]*").fullmatch
-_MARKS = re.compile(r"[.,;:!?]+")
+_SIGNS = r"[.,;:!?#$%&*()]"
+_PLAIN = re.compile(rf"[{_LETTERS}]+{_SIGNS}*(?:\n[{_LETTERS}]+{_SIGNS}*)*").fullmatch
+_MARKS = re.compile(rf"{_SIGNS}+")
 #: How the tokenizer spells each byte: as itself if it prints, else as the next of the characters from 256 on.
 _PRINTED = {b for b in range(256) if chr(b).isprintable() and b != ord(" ")}
 _SPELLING = "".join(chr(b) if b in _PRINTED else chr(256 + sum(i not in _PRINTED for i in range(b))) for b in range(256))
@@ -51,8 +52,7 @@ class Encoder:
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.cut_words = Tokenizer(self.tokenizer.model)  # for words that are cut into parts already
-        self.cut_words.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(" ")
+        self.model = self.tokenizer.model  # for words that are cut into parts already
         tokens = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
         self.opens = np.array([(t or "").startswith(_SPELLING[ord(" ")]) for t in tokens])
         self.known: dict[str, bytes] = {}
@@ -80,10 +80,10 @@ class Encoder:
         for w in new:
             (plain if _PLAIN(w) else spaced if " " in w else words).append(w)
         if plain:
-            space = _SPELLING[ord(" ")]
+            space, line_end, tokenize = _SPELLING[ord(" ")], _SPELLING[ord("\n")], self.model.tokenize
             spelled = charmap_decode((" " + " ".join(plain)).encode(), "strict", _SPELLING)[0].replace(space, f" {space}")
-            spelled = _MARKS.sub(r" \g<0>", spelled[1:])
-            self._remember(plain, np.array(self.cut_words.encode_batch_fast([spelled], add_special_tokens=False)[0].ids, "<u4"))
+            spelled = _MARKS.sub(r" \g<0>", spelled[1:]).replace(line_end, f" {line_end} ")
+            self._remember(plain, np.array([t.id for part in spelled.split(" ") for t in tokenize(part)], "<u4"))
         if words:
             self._remember(words, np.frombuffer(self._encode([" " + " ".join(words)])[0], "<u4"))
         self.known.update(zip(spaced, self._encode([" " + w for w in spaced]), strict=True))

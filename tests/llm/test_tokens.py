@@ -83,5 +83,17 @@ def test_words_are_remembered_from_one_call_to_the_next():
     assert encoder._learn([["river,", "stone"], ["river"]]) == []
 
 
+def test_words_with_signs_and_line_ends_are_encoded_in_parts():
+    with open(default_vocabulary(), encoding="utf-8") as file:
+        encoder = Encoder(file.read())
+    text = "a river.\nStone, (by it)\n\nis café$$$ so\nfar&&\nEnd*\n it's"
+    whole = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert np.concatenate(list(encoder.encode([text]))).tolist() == whole
+    seen: list[str] = []
+    encoder._encode = lambda texts: seen.extend(texts) or []
+    encoder._learn([["end.\nRiver,", "wood$$$", "Two\nthree"]])
+    assert seen == []  # the whole tokenizer is slow on them
+
+
 def test_the_vocabulary_is_a_parameter():
     assert default_vocabulary().startswith(os.environ["TOKENIZER_DIR"])
