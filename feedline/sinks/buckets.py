@@ -20,6 +20,7 @@ from feedline.sinks.workspace import children, staged
 
 BUCKETS = 64
 FOLDERS = 16  # folders a bucket may have before they are written as one
+FEW = 16  # rows for each bucket; more of them hardly leave a bucket out
 _BUCKET = "key_bucket"
 
 
@@ -56,9 +57,13 @@ class BucketedTable:
         return {r[0] for r in keyed.select(self._bucket()).distinct().collect()}
 
     def beside(self, keyed: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows of the buckets that the keys of `keyed` fall into."""
-        folders, touched = self._folders(before), self._touched(keyed)
-        return self._read({b: held for b, held in folders.items() if b in touched})
+        """The rows of the buckets that the keys of `keyed` fall into, or of all
+        buckets where it has many rows: these are not read just to find that out."""
+        if folders := self._folders(before):
+            some = keyed.select(self._bucket()).take(FEW * self.buckets)
+            if len(some) < FEW * self.buckets:
+                folders = {b: folders[b] for b in {r[0] for r in some} & folders.keys()}
+        return self._read(folders)
 
     def replace(self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], version: int | None = None) -> None:
         """Write merge(old rows, changes) for the buckets of the changes."""

@@ -1,15 +1,15 @@
 """De-duplication of the change topic by meta.id, however late a copy comes.
 
 The ids that have been passed on are kept in a table of hash buckets. A
-micro-batch reads only the buckets of its own ids, and adds its new ids to
-them, so neither an id nor an event is ever given up for its age.
+micro-batch looks its ids up in those buckets and adds the new ones, so neither
+an id nor an event is ever given up for its age.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -26,6 +26,12 @@ FORWARDED = ["partition", "offset", "meta_id", "timestamp", "value"]
 Writer = Callable[[DataFrame, int], None]
 
 
+def _event(meta_id: Column) -> Column:
+    """What tells events apart. A record without a meta.id is an event of its
+    own, so any number of them is kept and spread over all tasks."""
+    return F.coalesce(F.concat(F.lit("id:"), meta_id), F.concat(F.lit("record:"), F.monotonically_increasing_id())).alias("event")
+
+
 class FirstDeliveries:
     """foreachBatch function that hands `write` each event once.
 
@@ -44,10 +50,10 @@ class FirstDeliveries:
         self.write, self.keep_unusable = write, keep_unusable
 
     def __call__(self, records: DataFrame, batch_id: int) -> None:
-        keyed = staged(with_meta_id(records, self.keep_unusable), "keyed-records")
-        known = keyed.where(F.col("meta_id").isNotNull())
-        new = first_deliveries(known, "meta_id").join(self.seen.beside(known, before=batch_id), "meta_id", "left_anti")
-        passed = staged(new.unionByName(keyed.where(F.col("meta_id").isNull())), "first-deliveries")
+        keyed = with_meta_id(records, self.keep_unusable)
+        seen = self.seen.beside(keyed.where(F.col("meta_id").isNotNull()), before=batch_id)
+        first = first_deliveries(keyed.select("*", _event(F.col("meta_id"))), "event")
+        passed = staged(first.join(seen.select(_event(F.col("meta_id"))), "event", "left_anti").drop("event"), "first-deliveries")
         self.write(passed, batch_id)
         self.seen.append(passed.where(F.col("meta_id").isNotNull()), batch_id)
 

@@ -11,8 +11,9 @@ from feedline import jobs
 from feedline.plans import page_table, topics
 from feedline.schemas import PAGE_ROW
 from feedline.sinks.archive import read_archive
-from feedline.sinks.buckets import FOLDERS, BucketedTable
-from feedline.sinks.workspace import scratch
+from feedline.sinks.buckets import FEW, FOLDERS, BucketedTable
+from feedline.sinks.workspace import scratch, staged
+from feedline.streaming import dedup
 from feedline.streaming.dedup import FirstDeliveries, to_archive, to_folder
 from tests import brute
 
@@ -55,6 +56,17 @@ def test_a_change_writes_only_its_own_buckets(spark):
     assert max(Counter(f.split("key_bucket=")[1].split("/")[0] for f in table.current().inputFiles()).values()) <= FOLDERS
 
 
+def test_few_keys_are_looked_up_in_their_own_buckets(spark):
+    table = BucketedTable(spark, scratch(spark, "table"), dedup.SEEN, ["meta_id"], buckets=8)
+    ids = spark.range(8 * FEW).select(F.col("id").cast("string").alias("meta_id"))
+    assert table.beside(ids).count() == 0
+    table.append(ids)
+    found = table.beside(ids.where("meta_id IN ('7', 'unknown')"))
+    assert found.where("meta_id = '7'").count() == 1 and len(found.inputFiles()) <= 2
+    assert table.beside(ids.limit(0)).count() == 0
+    assert table.beside(ids).count() == 8 * FEW
+
+
 def test_messages_that_come_again_add_no_page(spark):
     table, rejects = page_table.page_store(spark, scratch(spark, "pages")), scratch(spark, "rejects")
     assert page_table.load_pages(table, messages(spark, [1, 2, 2, 3]), rejects).count() == 3
@@ -90,6 +102,28 @@ def test_late_events_are_archived_and_late_copies_are_not(spark):
     assert sorted((r.meta_id, r.offset) for r in spark.read.parquet(f"{folder}/batch=*").collect()) == [("a", 0), ("b", 1), ("c", 10), ("d", 20)]
 
 
+def test_a_micro_batch_is_scanned_and_written_once_to_find_its_new_events(spark, monkeypatch):
+    scans = []
+
+    def counted(df, name):
+        scans.append(df._jdf.queryExecution().executedPlan().toString().count("Scan parquet"))
+        return staged(df, name)
+
+    monkeypatch.setattr(dedup, "staged", counted)
+    records = staged(events(spark, [("a", 0), ("a", 1), (None, 2)]), "records")
+    FirstDeliveries(spark, scratch(spark, "seen"), to_folder(scratch(spark, "first")), True)(records, 0)
+    assert scans == [1]
+
+
+def test_records_without_an_id_are_never_copies(spark):
+    folder = scratch(spark, "first")
+    first = FirstDeliveries(spark, scratch(spark, "seen"), to_folder(folder), True)
+    sent = events(spark, [(None, 0), (None, 0), ("record:0", 1), ("id:", 1)])
+    for i, batch in enumerate([sent.union(sent), events(spark, []), sent]):
+        first(batch, i)
+    assert Counter(r.meta_id for r in spark.read.parquet(f"{folder}/batch=*").collect()) == {None: 6, "record:0": 1, "id:": 1}
+
+
 def test_synced_table_equals_a_plain_merge(spark, data_root):
     for folder in (f"{data_root}/sf0.001", f"{data_root}/odd"):
         table = {tuple(r.values()) for r in brute.table(folder, "page_rows")}
