@@ -7,11 +7,13 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from feedline.operators.changes import archive_rows
 from feedline.plans.page_table import page_store
-from feedline.schemas import ENVELOPE
+from feedline.schemas import ARCHIVE_COLUMNS, ENVELOPE
+from feedline.sinks.archive import read_archive
 from feedline.sinks.workspace import make_dirs, scratch
 from feedline.sources.topics import topic_stream
-from feedline.streaming.archiver import run_until_interrupted, stop_queries
+from feedline.streaming.archiver import run_until_interrupted, start_archiver, stop_queries
 from feedline.streaming.batching import PUBLISHED, start_page_batches
 from feedline.streaming.loader import start_page_loader
 from feedline.streaming.progress import recorded_progress
@@ -131,3 +133,22 @@ def test_the_page_loader_runs_as_a_stream(spark, landing):
         start_page_loader(topic_stream(spark, "new-pages", landing_dir=landing, max_per_trigger=1), table, rejects, ckpt).awaitTermination()
     assert sorted(r.id for r in table.current().collect()) == [5, 6]
     assert [(r.source_offset, r.pos, r.reason) for r in spark.read.parquet(f"{rejects}/batch=*").collect()] == [(0, 1, "unparsable")]
+
+
+def test_one_tail_follows_the_archive_from_before_its_first_file(spark, landing):
+    archive, out, ckpt, tail_ckpt = (scratch(spark, n) for n in ("archive", "tail", "ckpt", "tail-ckpt"))
+    tail = read_archive(spark, archive, stream=True)
+    sites = [("a.example", 1772323200), ("007", 1772409600), ("", None), (None, 1772323200), ("a.example", 1772323200)]
+    slices = [[], sites[:2], sites[2:3], sites[3:]]
+    for number, sent in enumerate(slices):
+        if sent:
+            payloads = [json.dumps({"meta": {"id": "m"}, "server_name": site, "timestamp": at}) for site, at in sent]
+            rows = [(None, bytearray(p.encode()), "change-feed", 0, 10 * number + i, START, 0) for i, p in enumerate([*payloads, "no object"])]
+            spark.createDataFrame(rows, ENVELOPE).write.mode("append").parquet(landing)
+            start_archiver(topic_stream(spark, "change-feed", landing_dir=landing), archive, ckpt).awaitTermination()
+        query = tail.writeStream.format("parquet").option("path", out).option("checkpointLocation", tail_ckpt)
+        query.trigger(availableNow=True).start().awaitTermination()
+    found = spark.read.schema(tail.schema).parquet(out)
+    expected = archive_rows(spark.read.schema(ENVELOPE).parquet(landing))
+    assert found.columns == ARCHIVE_COLUMNS and found.count() == 8
+    assert found.exceptAll(expected).count() == 0 and expected.exceptAll(found).count() == 0
